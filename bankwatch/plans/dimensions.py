@@ -98,3 +98,42 @@ def blacklist_unmatched_passports(spark: SparkSession, root: str) -> DataFrame:
     return (unmatched.withColumn("_bare", F.regexp_replace("passport_num", " ", ""))
             .join(squeezed, "_bare", "left")
             .select("passport_num", "entry_dt", "blank_variant_client"))
+
+
+# ---- Reference SQL (DuckDB), used to test the jobs above -----------------------------------
+
+def _delta_sql(table: str, columns: tuple[str, ...], mark: str) -> str:
+    return (f"SELECT {', '.join(columns)}, coalesce(update_dt, create_dt) AS update_dt FROM {table} "
+            f"WHERE coalesce(update_dt, create_dt) > TIMESTAMP '{mark}'")
+
+
+def _first_load_sql(table: str, columns: tuple[str, ...]) -> str:
+    return (f"SELECT {', '.join(columns)}, coalesce(update_dt, create_dt) AS effective_from, "
+            f"TIMESTAMP '9999-12-31 00:00:00' AS effective_to, 'N' AS deleted_flg FROM {table} "
+            f"WHERE coalesce(update_dt, create_dt) > TIMESTAMP '1890-01-01 00:00:00'")
+
+
+DELTA_CARDS_SQL = _delta_sql("card_src", CARDS.columns, "2026-03-01 00:00:00")
+DELTA_ACCOUNTS_SQL = _delta_sql("account_src", ACCOUNTS.columns, "2026-03-01 00:00:00")
+DELTA_CLIENTS_SQL = _delta_sql("client_src", CLIENTS.columns, "2026-03-01 00:00:00")
+CARDS_HISTORY_SQL = _first_load_sql("card_src", CARDS.columns)
+ACCOUNTS_HISTORY_SQL = _first_load_sql("account_src", ACCOUNTS.columns)
+CLIENTS_HISTORY_SQL = _first_load_sql("client_src", CLIENTS.columns)
+
+CLIENT_FULL_NAMES_SQL = """SELECT client_id,
+  coalesce(last_name, '') || ' ' || coalesce(first_name, '') || ' ' || coalesce(patronymic, '') AS fio
+FROM client_src"""
+
+BLACKLISTED_CLIENTS_SQL = f"""WITH {feeds.BLACKLIST_ROWS_SQL}
+SELECT c.client_id, c.passport_num, b.entry_dt
+FROM client_src c JOIN blacklist_fact b ON b.passport_num = c.passport_num"""
+
+CLIENTS_SHARING_PASSPORT_SQL = """SELECT passport_num, count(*) AS clients, list_sort(list(client_id)) AS client_ids
+FROM client_src WHERE passport_num IS NOT NULL GROUP BY passport_num HAVING count(*) >= 2"""
+
+BLACKLIST_UNMATCHED_SQL = f"""WITH {feeds.BLACKLIST_ROWS_SQL}
+SELECT b.passport_num, b.entry_dt,
+       (SELECT min(c.client_id) FROM client_src c
+        WHERE replace(c.passport_num, ' ', '') = replace(b.passport_num, ' ', '')) AS blank_variant_client
+FROM blacklist_fact b
+WHERE NOT EXISTS (SELECT 1 FROM client_src c WHERE c.passport_num = b.passport_num)"""

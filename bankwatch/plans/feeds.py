@@ -139,3 +139,122 @@ def blacklist_relisted(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("dates") >= 2)
             .select("passport_num", F.col("_first.entry_dt").alias("kept_entry_dt"),
                     "first_entry_dt", "last_entry_dt", "dates"))
+
+
+# ---- Reference SQL (DuckDB) over the feed tables, used to test the jobs above ---------------
+
+def _file_date_sql(col: str) -> str:
+    run = f"regexp_extract({col}, '[0-9]+')"
+    return f"CASE WHEN length({run}) = 8 THEN CAST(try_strptime({run}, '%d%m%Y') AS DATE) END"
+
+
+TRANSACTION_LINES_SQL = f"""
+txn_lines AS (
+  SELECT *,
+    {_file_date_sql('file_name')} AS file_date,
+    CASE WHEN regexp_full_match(trans_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN try_strptime(trans_date, '%Y-%m-%d %H:%M:%S')
+         WHEN regexp_full_match(trans_date, '[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN try_strptime(trans_date, '%d.%m.%Y %H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(amount, '[0-9]{{1,8}}([.,][0-9]{{1,2}})?')
+         THEN CAST(replace(amount, ',', '.') AS DECIMAL(10,2)) END AS amt
+  FROM txn_feed
+),
+txn_checked AS (
+  SELECT *, CASE WHEN file_date IS NULL THEN 'bad_file_date'
+                 WHEN trans_id IS NULL OR trans_id = '' THEN 'no_id'
+                 WHEN ts IS NULL THEN 'bad_time'
+                 WHEN amt IS NULL THEN 'bad_amount' END AS reason
+  FROM txn_lines
+),
+txn_valid AS (SELECT * FROM txn_checked WHERE reason IS NULL),
+txn_kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY file_date, file_name, line_no) AS rn
+    FROM txn_valid) WHERE rn = 1
+),
+fact AS (
+  SELECT trans_id, ts AS trans_date, amt, card_num, oper_type, oper_result, terminal FROM txn_kept
+)"""
+
+BLACKLIST_ROWS_SQL = f"""
+bl_rows AS (
+  SELECT *,
+    {_file_date_sql('file_name')} AS file_date,
+    CASE WHEN regexp_full_match(entry_dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(entry_dt, '%Y-%m-%d')
+         WHEN regexp_full_match(entry_dt, '[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}') THEN try_strptime(entry_dt, '%d.%m.%Y')
+         WHEN regexp_full_match(entry_dt, '[0-9]{{5}}')
+              THEN CAST(DATE '1899-12-30' + CAST(entry_dt AS INTEGER) AS TIMESTAMP) END AS entry_ts
+  FROM blacklist_feed
+),
+bl_checked AS (
+  SELECT *, CASE WHEN file_date IS NULL THEN 'bad_file_date'
+                 WHEN passport_num IS NULL OR passport_num = '' THEN 'no_passport'
+                 WHEN entry_ts IS NULL THEN 'bad_date' END AS reason
+  FROM bl_rows
+),
+bl_valid AS (SELECT * FROM bl_checked WHERE reason IS NULL),
+blacklist_fact AS (
+  SELECT passport_num, entry_ts AS entry_dt FROM (
+    SELECT *, row_number() OVER (PARTITION BY passport_num ORDER BY file_date, file_name, row_no) AS rn
+    FROM bl_valid) WHERE rn = 1
+)"""
+
+TERMINAL_ROWS_SQL = f"""
+term_rows AS (SELECT *, {_file_date_sql('file_name')} AS snapshot_date FROM terminal_feed),
+term_ranked AS (
+  SELECT *, CASE WHEN snapshot_date IS NOT NULL AND terminal_id IS NOT NULL AND terminal_id <> ''
+                 THEN row_number() OVER (PARTITION BY snapshot_date IS NOT NULL AND terminal_id IS NOT NULL
+                                         AND terminal_id <> '', terminal_id, snapshot_date
+                                         ORDER BY file_name DESC, row_no DESC) END AS rn
+  FROM term_rows
+),
+term_staged AS (SELECT * FROM term_ranked WHERE rn = 1)"""
+
+PARSE_TRANSACTIONS_SQL = f"""WITH {TRANSACTION_LINES_SQL}
+SELECT file_name, line_no, file_date, trans_id, ts AS trans_date, amt, card_num, oper_type,
+       oper_result, terminal
+FROM txn_valid"""
+
+TRANSACTION_REJECTS_SQL = f"""WITH {TRANSACTION_LINES_SQL}
+SELECT file_name, line_no, trans_id, trans_date, amount, reason FROM txn_checked WHERE reason IS NOT NULL"""
+
+TRANSACTIONS_FACT_SQL = f"""WITH {TRANSACTION_LINES_SQL}
+SELECT * FROM fact"""
+
+PARSE_BLACKLIST_SQL = f"""WITH {BLACKLIST_ROWS_SQL}
+SELECT file_name, row_no, file_date, passport_num, entry_ts AS entry_dt FROM bl_valid"""
+
+BLACKLIST_REJECTS_SQL = f"""WITH {BLACKLIST_ROWS_SQL}
+SELECT file_name, row_no, entry_dt, passport_num, reason FROM bl_checked WHERE reason IS NOT NULL"""
+
+BLACKLIST_FACT_SQL = f"""WITH {BLACKLIST_ROWS_SQL}
+SELECT * FROM blacklist_fact"""
+
+TERMINAL_SNAPSHOTS_SQL = f"""WITH {TERMINAL_ROWS_SQL}
+SELECT terminal_id, CAST(snapshot_date AS TIMESTAMP) AS update_dt, terminal_type, terminal_city,
+       terminal_address, file_name, row_no
+FROM term_staged"""
+
+TERMINAL_REJECTS_SQL = f"""WITH {TERMINAL_ROWS_SQL}
+SELECT file_name, row_no, terminal_id,
+       CASE WHEN snapshot_date IS NULL THEN 'bad_file_date'
+            WHEN terminal_id IS NULL OR terminal_id = '' THEN 'no_id'
+            ELSE 'duplicate' END AS reason
+FROM term_ranked WHERE rn IS NULL OR rn > 1"""
+
+DUPLICATE_IDS_SQL = f"""WITH {TRANSACTION_LINES_SQL}
+SELECT trans_id, count(*) AS lines, count(DISTINCT file_name) AS files,
+       count(DISTINCT (ts, amt, card_num, oper_type, oper_result, terminal)) > 1 AS conflicting
+FROM txn_valid GROUP BY trans_id HAVING count(*) >= 2"""
+
+LATE_TRANSACTIONS_SQL = f"""WITH {TRANSACTION_LINES_SQL}
+SELECT trans_id, ts AS trans_date, file_name, file_date,
+       CAST(date_diff('day', CAST(ts AS DATE), file_date) AS INTEGER) AS days_late
+FROM txn_kept WHERE CAST(ts AS DATE) < file_date"""
+
+BLACKLIST_RELISTED_SQL = f"""WITH {BLACKLIST_ROWS_SQL}
+SELECT v.passport_num, f.entry_dt AS kept_entry_dt, min(v.entry_ts) AS first_entry_dt,
+       max(v.entry_ts) AS last_entry_dt, count(DISTINCT v.entry_ts) AS dates
+FROM bl_valid v JOIN blacklist_fact f USING (passport_num)
+GROUP BY v.passport_num, f.entry_dt HAVING count(DISTINCT v.entry_ts) >= 2"""

@@ -277,3 +277,193 @@ def all_versions_extra_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Report rows the all-versions join adds or multiplies compared with the as-of report."""
     i = inputs_from_tables(spark, root)
     return multiset_excess(fraud_report(i, versions="all"), fraud_report(i), "extra")
+
+
+# ---- Reference SQL (DuckDB), used to test the jobs above -----------------------------------
+
+_BASE_CTES = (feeds.TRANSACTION_LINES_SQL + "," + feeds.BLACKLIST_ROWS_SQL + ","
+              + terminals.TERMINAL_HISTORY_CTE_SQL)
+
+_PROFILE_CTES = """
+chosen_cards AS (
+  SELECT card_key, account FROM (
+    SELECT rtrim(card_num) AS card_key, account,
+           row_number() OVER (PARTITION BY rtrim(card_num)
+                              ORDER BY coalesce(update_dt, create_dt) DESC, card_num) AS rn
+    FROM card_src) WHERE rn = 1
+),
+ops_profiled AS (
+  SELECT f.trans_id, f.trans_date, CAST(f.trans_date AS DATE) AS day, f.card_num, f.amt,
+         f.oper_result, f.terminal, a.account, a.valid_to, c.client_id, c.passport_num,
+         c.passport_valid_to, c.phone,
+         coalesce(c.last_name, '') || ' ' || coalesce(c.first_name, '') || ' ' || coalesce(c.patronymic, '') AS fio,
+         b.entry_dt
+  FROM fact f
+  JOIN chosen_cards k ON f.card_num = k.card_key
+  JOIN account_src a ON a.account = k.account
+  JOIN client_src c ON c.client_id = a.client
+  LEFT JOIN blacklist_fact b ON b.passport_num = c.passport_num
+)"""
+
+
+def _enriched_sql(days: str, versions: str = "as_of") -> str:
+    """CTEs ending in ``seq``: enriched operations of the chosen days with their neighbours."""
+    if days == "latest":
+        day_filter = "WHERE day = (SELECT max(CAST(trans_date AS DATE)) FROM fact)"
+    elif days == "all":
+        day_filter = ""
+    else:
+        day_filter = f"WHERE day = DATE '{days}'"
+    if versions == "all":
+        term_join = """JOIN terminal_history t ON t.terminal_id = o.terminal"""
+        tie = ", t.effective_from"
+        tie_out = ", version_from"
+    else:
+        term_join = """JOIN terminal_history t ON t.terminal_id = o.terminal AND t.deleted_flg = 'N'
+                        AND o.trans_date BETWEEN t.effective_from AND t.effective_to"""
+        tie = tie_out = ""
+    return f"""{_BASE_CTES},{_PROFILE_CTES},
+enriched AS (
+  SELECT o.*, t.terminal_city, t.effective_from AS version_from, t.deleted_flg AS version_deleted_flg
+  FROM ops_profiled o {term_join}
+),
+chosen AS (SELECT * FROM enriched {day_filter}),
+seq AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY day, client_id ORDER BY trans_date, trans_id{tie_out}) AS seq_no,
+    lead(trans_id) OVER c AS next_trans_id,
+    lead(trans_date) OVER c AS next_trans_date,
+    lead(terminal_city) OVER c AS next_city,
+    lag(trans_id, 1) OVER c AS prev1_trans_id, lag(trans_id, 2) OVER c AS prev2_trans_id,
+    lag(trans_id, 3) OVER c AS prev3_trans_id,
+    lag(oper_result, 1) OVER c AS prev1_result, lag(oper_result, 2) OVER c AS prev2_result,
+    lag(oper_result, 3) OVER c AS prev3_result,
+    lag(amt, 1) OVER c AS prev1_amt, lag(amt, 2) OVER c AS prev2_amt, lag(amt, 3) OVER c AS prev3_amt,
+    date_diff('second', trans_date, lead(trans_date) OVER c) AS gap_seconds,
+    date_diff('second', lag(trans_date, 3) OVER c, trans_date) AS span_seconds
+  FROM chosen
+  WINDOW c AS (PARTITION BY day, card_num ORDER BY trans_date, trans_id{tie_out})
+)""".replace("{tie}", tie)
+
+
+_DECLINING = ("oper_result = 'SUCCESS' AND prev1_result = 'REJECT' AND prev2_result = 'REJECT' "
+              "AND prev1_amt > amt AND prev2_amt > prev1_amt")
+_FULL_CHAIN = "prev3_result = 'REJECT' AND prev3_amt > prev2_amt"
+_GUESSING = f"{_DECLINING} AND span_seconds < 1200"
+_CITY = "gap_seconds < 3600 AND next_city <> terminal_city"
+
+
+def _report_sql(days: str = "latest", versions: str = "as_of", first_only: bool = True,
+                full_chain: bool = False, run_ts: str = "2026-03-17 10:05:00",
+                with_trans_id: bool = False) -> str:
+    first = "seq_no = 1 AND " if first_only else ""
+    guess = _GUESSING + (f" AND {_FULL_CHAIN}" if full_chain else "")
+    rules = [
+        ("expired_contract", f"{first}trans_date > valid_to"),
+        ("blocked_passport", f"{first}entry_dt IS NOT NULL AND trans_date > entry_dt"),
+        ("expired_passport", f"{first}trans_date > passport_valid_to"),
+        ("transactions from different cities", _CITY),
+        ("trying to guess the balance", guess),
+    ]
+    extra = "trans_id, " if with_trans_id else ""
+    branches = "\nUNION ALL\n".join(
+        f"SELECT {extra}trans_date AS event_dt, passport_num, fio, phone, '{label}' AS event_type, "
+        f"TIMESTAMP '{run_ts}' AS report_dt FROM seq WHERE {cond}" for label, cond in rules)
+    return f"WITH {_enriched_sql(days, versions)}\n{branches}"
+
+
+ENRICH_ASOF_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, trans_date, day, card_num, amt, oper_result, terminal, terminal_city, account,
+       valid_to, client_id, passport_num, passport_valid_to, phone, fio FROM chosen"""
+
+ENRICH_ALL_VERSIONS_SQL = f"""WITH {_enriched_sql('all', 'all')}
+SELECT trans_id, version_from, trans_date, card_num, oper_result, amt, client_id, terminal,
+       terminal_city, version_deleted_flg FROM chosen"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""WITH {_BASE_CTES},{_PROFILE_CTES}
+SELECT f.trans_id, f.trans_date, f.card_num, f.terminal,
+  CASE WHEN k.card_key IS NULL THEN 'unknown_card'
+       WHEN a.account IS NULL THEN 'unknown_account'
+       WHEN c.client_id IS NULL THEN 'unknown_client'
+       WHEN NOT EXISTS (SELECT 1 FROM terminal_history t WHERE t.terminal_id = f.terminal) THEN 'unknown_terminal'
+       ELSE 'terminal_not_live' END AS reason
+FROM fact f
+LEFT JOIN chosen_cards k ON f.card_num = k.card_key
+LEFT JOIN account_src a ON a.account = k.account
+LEFT JOIN client_src c ON c.client_id = a.client
+WHERE k.card_key IS NULL OR a.account IS NULL OR c.client_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM terminal_history t WHERE t.terminal_id = f.terminal AND t.deleted_flg = 'N'
+                  AND f.trans_date BETWEEN t.effective_from AND t.effective_to)"""
+
+LATEST_DAY_SQL = f"""WITH {feeds.TRANSACTION_LINES_SQL}
+SELECT max(CAST(trans_date AS DATE)) AS latest_day,
+       count(*) FILTER (WHERE CAST(trans_date AS DATE) = (SELECT max(CAST(trans_date AS DATE)) FROM fact)) AS operations
+FROM fact"""
+
+LATEST_DAY_TRANSACTIONS_SQL = f"""WITH {feeds.TRANSACTION_LINES_SQL}
+SELECT * FROM fact WHERE CAST(trans_date AS DATE) = (SELECT max(CAST(trans_date AS DATE)) FROM fact)"""
+
+CLIENT_DAILY_SEQUENCE_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, client_id, day, CAST(seq_no AS INTEGER) AS seq_no FROM seq"""
+
+FIRST_OPERATION_SQL = f"""WITH {_enriched_sql('all')}
+SELECT day, client_id, trans_id, trans_date FROM seq WHERE seq_no = 1"""
+
+CARD_NEXT_OPERATION_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, card_num, next_trans_id, gap_seconds, next_city FROM seq"""
+
+CARD_SPAN_OF_FOUR_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, card_num, prev3_trans_id, span_seconds FROM seq"""
+
+DECLINING_REJECT_RUNS_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, card_num, trans_date, amt, prev1_amt, prev2_amt FROM seq WHERE {_DECLINING}"""
+
+CITY_CHANGE_PAIRS_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, next_trans_id, card_num, day, terminal_city AS city, next_city, gap_seconds
+FROM seq WHERE {_CITY}"""
+
+GUESSING_CHAINS_SQL = f"""WITH {_enriched_sql('all')}
+SELECT trans_id, card_num, day, prev1_trans_id, prev2_trans_id, prev3_trans_id, span_seconds,
+       coalesce({_FULL_CHAIN}, false) AS full_chain
+FROM seq WHERE {_GUESSING}"""
+
+SAME_SECOND_OPERATIONS_SQL = f"""WITH {feeds.TRANSACTION_LINES_SQL}
+SELECT card_num, trans_date, count(*) AS operations, list_sort(list(trans_id)) AS trans_ids
+FROM fact WHERE card_num IS NOT NULL GROUP BY card_num, trans_date HAVING count(*) >= 2"""
+
+FRAUD_EXPIRED_CONTRACT_SQL = f"""WITH {_enriched_sql('latest')}
+SELECT trans_id, trans_date AS event_dt, client_id, passport_num, fio, phone
+FROM seq WHERE seq_no = 1 AND trans_date > valid_to"""
+
+FRAUD_BLOCKED_PASSPORT_SQL = f"""WITH {_enriched_sql('latest')}
+SELECT trans_id, trans_date AS event_dt, client_id, passport_num, entry_dt
+FROM seq WHERE seq_no = 1 AND trans_date > entry_dt"""
+
+FRAUD_EXPIRED_PASSPORT_SQL = f"""WITH {_enriched_sql('latest')}
+SELECT trans_id, trans_date AS event_dt, client_id, passport_num, passport_valid_to
+FROM seq WHERE seq_no = 1 AND trans_date > passport_valid_to"""
+
+FRAUD_CITY_CHANGE_SQL = f"""WITH {_enriched_sql('latest')}
+SELECT trans_id, trans_date AS event_dt, card_num, next_trans_id, client_id, passport_num
+FROM seq WHERE {_CITY}"""
+
+FRAUD_AMOUNT_GUESSING_SQL = f"""WITH {_enriched_sql('latest')}
+SELECT trans_id, trans_date AS event_dt, card_num, client_id, passport_num FROM seq WHERE {_GUESSING}"""
+
+FRAUD_AMOUNT_GUESSING_FULL_CHAIN_SQL = f"""WITH {_enriched_sql('latest')}
+SELECT trans_id, trans_date AS event_dt, card_num, client_id, passport_num
+FROM seq WHERE {_GUESSING} AND {_FULL_CHAIN}"""
+
+FRAUD_REPORT_LATEST_DAY_SQL = _report_sql()
+FRAUD_REPORT_ALL_DAYS_SQL = _report_sql(days="all")
+FRAUD_REPORT_FOR_DAY_SQL = _report_sql(days="2026-03-01")
+FRAUD_REPORT_ALL_VERSIONS_SQL = _report_sql(versions="all")
+FRAUD_REPORT_PROSE_RULES_SQL = _report_sql(first_only=False, full_chain=True)
+
+ALL_VERSIONS_EXTRA_ALERTS_SQL = f"""WITH
+more AS ({_report_sql(versions="all")}),
+less AS ({_report_sql()}),
+tagged AS (SELECT event_dt, passport_num, fio, phone, event_type, 1 AS d FROM more
+           UNION ALL SELECT event_dt, passport_num, fio, phone, event_type, -1 FROM less)
+SELECT event_dt, passport_num, fio, phone, event_type, sum(d) AS extra
+FROM tagged GROUP BY ALL HAVING sum(d) > 0"""
