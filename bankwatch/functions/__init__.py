@@ -3,6 +3,7 @@
 from bankwatch.functions.columns import (
     change_time,
     changed_after,
+    date_lit,
     day_start,
     differs,
     file_date,
@@ -13,9 +14,11 @@ from bankwatch.functions.columns import (
     parse_listing_date,
     parse_timestamp,
     seconds_between,
+    ts_lit,
 )
 
 __all__ = [
-    "change_time", "changed_after", "day_start", "differs", "file_date", "full_name", "is_blank",
-    "minus_one_second", "parse_amount", "parse_listing_date", "parse_timestamp", "seconds_between",
+    "change_time", "changed_after", "date_lit", "day_start", "differs", "file_date", "full_name",
+    "is_blank", "minus_one_second", "parse_amount", "parse_listing_date", "parse_timestamp",
+    "seconds_between", "ts_lit",
 ]

@@ -32,6 +32,27 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ts_lit(value) -> Column:
+    """A ``timestamp_ntz`` literal. Built from text, so neither the session time zone nor the
+    calendar rebasing of very old dates can shift it (a plain ``F.lit(datetime)`` is zoned)."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        text = (f"{value.year:04d}-{value.month:02d}-{value.day:02d} "
+                f"{value.hour:02d}:{value.minute:02d}:{value.second:02d}.{value.microsecond:06d}")
+        return F.lit(text).cast("timestamp_ntz")
+    if isinstance(value, dt.date):
+        return F.lit(f"{value.year:04d}-{value.month:02d}-{value.day:02d}").cast("timestamp_ntz")
+    return F.lit(value).cast("timestamp_ntz")
+
+
+def date_lit(value) -> Column:
+    """A ``date`` literal built from text."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(f"{value.year:04d}-{value.month:02d}-{value.day:02d}").cast("date")
+
+
 def file_date(name: ColumnOrName) -> Column:
     """Date named by the first run of digits of a file name, read as ddMMyyyy; NULL if not real."""
     run = F.regexp_extract(_col(name), r"([0-9]+)", 1)
@@ -58,7 +79,7 @@ def parse_listing_date(text: ColumnOrName) -> Column:
     day = (F.when(t.rlike(ISO_DATE), t.try_cast("date"))
            .when(t.rlike(DOTTED_DATE), _dotted_to_iso(t).try_cast("date"))
            .when(t.rlike(SPREADSHEET_SERIAL),
-                 F.date_add(F.lit(SPREADSHEET_EPOCH), t.cast("int"))))
+                 F.date_add(date_lit(SPREADSHEET_EPOCH), t.cast("int"))))
     return day.cast("timestamp_ntz")
 
 
@@ -82,7 +103,7 @@ def change_time(update_dt: ColumnOrName = "update_dt", create_dt: ColumnOrName =
 def changed_after(mark, update_dt: ColumnOrName = "update_dt",
                   create_dt: ColumnOrName = "create_dt") -> Column:
     """``change_time > mark`` in a form a source can evaluate itself (pushed to JDBC and Parquet)."""
-    u, c, m = _col(update_dt), _col(create_dt), F.lit(mark) if not isinstance(mark, Column) else mark
+    u, c, m = _col(update_dt), _col(create_dt), ts_lit(mark)
     return (u > m) | (u.isNull() & (c > m))
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankwatch.functions import change_time, full_name
+from bankwatch.functions import change_time, full_name, ts_lit
 from bankwatch.operators.dedup import first_per_key
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -27,7 +27,7 @@ def chosen_cards(cards: DataFrame) -> DataFrame:
     """One card per card number without trailing blanks: the latest changed, then the smallest number."""
     keyed = cards.select(
         F.rtrim("card_num").alias("card_key"),
-        (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH), change_time())).alias("_newest_first"),
+        (-F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), change_time())).alias("_newest_first"),
         "card_num", "account")
     return first_per_key(keyed, ["card_key"], ["_newest_first", "card_num"], ["account"]) \
         .select("card_key", F.col("card_num").alias("source_card_num"), "account")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankwatch.functions import ts_lit
 from bankwatch.schemas import (
     AMOUNT_GUESSING,
     BLOCKED_PASSPORT,
@@ -70,5 +71,5 @@ def label_events(ops: DataFrame, rules: dict[str, Column]) -> DataFrame:
 def report_rows(events: DataFrame, run_ts) -> DataFrame:
     """The six report columns."""
     return events.select(F.col("trans_date").alias("event_dt"), "passport_num", "fio", "phone",
-                         "event_type", F.lit(run_ts).cast("timestamp_ntz").alias("report_dt")) \
+                         "event_type", ts_lit(run_ts).alias("report_dt")) \
         .select(*REPORT_COLUMNS)

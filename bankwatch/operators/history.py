@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankwatch.functions import differs, minus_one_second
+from bankwatch.functions import differs, minus_one_second, ts_lit
 from bankwatch.schemas import OPEN_END
 
 # Join key given to the open versions of the existing history when looking up the next snapshot:
@@ -35,6 +35,7 @@ class HistoryUpdate:
     """What one application of staged loads produced."""
 
     history: DataFrame       # the complete new history
+    touched: DataFrame       # versions of keys that had an open version or a staged row
     staged: DataFrame        # each staged row with change_kind and the attributes it replaces
     deletions: DataFrame     # keys deleted by a snapshot: keys, deleted_at (the snapshot time)
 
@@ -70,10 +71,10 @@ def apply_changes(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str
                              F.lit("P").alias("_kind"), F.col(at).alias("_cal"))
     events = present
     if history is not None:
-        prior = history.where(F.col("effective_to") == F.lit(OPEN_END)).select(
+        prior = history.where(F.col("effective_to") == ts_lit(OPEN_END)).select(
             *keys, *tracked, F.col("effective_from").alias("_ts"),
             F.when(F.col("deleted_flg") == "Y", "T").otherwise("L").alias("_kind"),
-            F.lit(BEFORE_ALL).alias("_cal"))
+            ts_lit(BEFORE_ALL).alias("_cal"))
         events = prior.unionByName(present)
     if calendar is not None:
         events = events.join(_next_snapshot(calendar), "_cal", "left")
@@ -123,11 +124,13 @@ def apply_changes(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str
             F.when(F.col("_kind") == "T", F.col("_ts")), F.col("_deleted_at"))).over(
             Window.partitionBy(*keys)))
     versions = starts.withColumn("effective_to", F.coalesce(
-        minus_one_second(F.lead("effective_from").over(by_start)), F.lit(OPEN_END)))
-    versions = versions.select(*keys, *tracked, "effective_from", "effective_to", "deleted_flg")
+        minus_one_second(F.lead("effective_from").over(by_start)), ts_lit(OPEN_END)))
+    touched = versions.select(*keys, *tracked, "effective_from", "effective_to", "deleted_flg")
+    versions = touched
     if history is not None:
-        closed = history.where(F.col("effective_to") != F.lit(OPEN_END)).select(*versions.columns)
-        versions = closed.unionByName(versions)
+        # Closed versions never change again; they pass through without being shuffled.
+        closed = history.where(F.col("effective_to") != ts_lit(OPEN_END)).select(*touched.columns)
+        versions = closed.unionByName(touched)
 
     staged = ev.where(F.col("_kind") == "P").select(
         *keys, *tracked, F.col("_ts").alias(at), "change_kind",
@@ -137,17 +140,17 @@ def apply_changes(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str
         deletions = deletions.where(F.col("_dead_from").isNull()
                                     | (F.col("_deleted_at") <= F.col("_dead_from")))
     deletions = deletions.select(*keys, F.col("_deleted_at").alias("deleted_at"))
-    return HistoryUpdate(history=versions, staged=staged, deletions=deletions)
+    return HistoryUpdate(history=versions, touched=touched, staged=staged, deletions=deletions)
 
 
 def live_versions(history: DataFrame) -> DataFrame:
     """Open, undeleted versions: the current state of each key."""
-    return history.where((F.col("effective_to") == F.lit(OPEN_END)) & (F.col("deleted_flg") == "N"))
+    return history.where((F.col("effective_to") == ts_lit(OPEN_END)) & (F.col("deleted_flg") == "N"))
 
 
 def versions_as_of(history: DataFrame, at) -> DataFrame:
     """Undeleted versions valid at an instant, both ends inclusive."""
-    ts = F.lit(at) if not isinstance(at, Column) else at
+    ts = ts_lit(at)
     return history.where((F.col("deleted_flg") == "N") & (F.col("effective_from") <= ts)
                          & (ts <= F.col("effective_to")))
 
@@ -162,7 +165,7 @@ def history_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     ordered = Window.partitionBy(*keys).orderBy("effective_from")
     whole = Window.partitionBy(*keys)
-    is_open = F.col("effective_to") == F.lit(OPEN_END)
+    is_open = F.col("effective_to") == ts_lit(OPEN_END)
     history = history.select(*keys, "effective_from", "effective_to",
                              F.lead("effective_from").over(ordered).alias("_next_from"),
                              F.sum(is_open.cast("int")).over(whole).alias("_opens"))

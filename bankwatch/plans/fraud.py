@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankwatch.functions import date_lit
 from bankwatch.operators import enrich, fraud, sequences
 from bankwatch.plans import dimensions, feeds, terminals
 from bankwatch.schemas import ACCOUNTS, AMOUNT_GUESSING, CARDS, CITY_CHANGE, CLIENTS, REJECT
@@ -64,7 +65,7 @@ def on_days(fact: DataFrame, days) -> DataFrame:
     if days == "latest":
         latest = fact.select(F.max(F.to_date("trans_date"))).scalar()
         return fact.where(day == latest)
-    return fact.where(day == F.lit(days))
+    return fact.where(day == date_lit(days))
 
 
 def enriched(inputs: ReportInputs, days="all", versions: str = "as_of") -> DataFrame:
