@@ -30,3 +30,54 @@ def missing_feed_days(spark: SparkSession, root: str) -> DataFrame:
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
     """Files that landed after a later-dated file of their feed."""
     return landing.late_landings(pending_files(spark, root))
+
+
+# ---- Reference SQL (DuckDB), used to test the jobs above -----------------------------------
+
+def _file_date_sql(col: str) -> str:
+    run = f"regexp_extract({col}, '[0-9]+')"
+    return f"CASE WHEN length({run}) = 8 THEN CAST(try_strptime({run}, '%d%m%Y') AS DATE) END"
+
+
+PENDING_FILES_CTE_SQL = f"""
+named AS (
+  SELECT file_name, landed_at,
+    CASE WHEN starts_with(file_name, 'transactions_') AND ends_with(file_name, '.txt') THEN 'transactions'
+         WHEN starts_with(file_name, 'terminals_') AND ends_with(file_name, '.xlsx') THEN 'terminals'
+         WHEN starts_with(file_name, 'passport_blacklist_') AND ends_with(file_name, '.xlsx')
+              THEN 'passport_blacklist' END AS feed,
+    {_file_date_sql('file_name')} AS file_date
+  FROM landing_log
+),
+pending AS (
+  SELECT file_name, feed, file_date, min(landed_at) AS first_landed_at, count(*) AS landings
+  FROM named WHERE feed IS NOT NULL AND file_date IS NOT NULL GROUP BY file_name, feed, file_date
+)"""
+
+PENDING_FILES_SQL = f"""WITH {PENDING_FILES_CTE_SQL}
+SELECT *, CAST(row_number() OVER (PARTITION BY feed ORDER BY file_date, file_name) AS INTEGER) AS load_order
+FROM pending"""
+
+REFERENCE_FILE_PICK_SQL = f"""WITH named AS (
+  SELECT DISTINCT file_name,
+    CASE WHEN starts_with(file_name, 'transactions') THEN 'transactions'
+         WHEN starts_with(file_name, 'terminals') THEN 'terminals'
+         WHEN starts_with(file_name, 'passport_blacklist') THEN 'passport_blacklist' END AS feed,
+    {_file_date_sql('file_name')} AS file_date
+  FROM landing_log
+)
+SELECT feed, min(file_name) AS file_name, arg_min(file_date, file_name) AS file_date
+FROM named WHERE feed IS NOT NULL AND file_date IS NOT NULL GROUP BY feed"""
+
+MISSING_FEED_DAYS_SQL = f"""WITH {PENDING_FILES_CTE_SQL},
+feeds(feed) AS (VALUES ('transactions'), ('terminals'), ('passport_blacklist')),
+days AS (SELECT CAST(unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY)) AS DATE) AS d
+         FROM pending)
+SELECT f.feed, d.d AS missing_date FROM feeds f, days d
+WHERE NOT EXISTS (SELECT 1 FROM pending p WHERE p.feed = f.feed AND p.file_date = d.d)"""
+
+LATE_LANDINGS_SQL = f"""WITH {PENDING_FILES_CTE_SQL}
+SELECT a.file_name, a.feed, a.file_date, a.first_landed_at, count(*) AS overtaken_by
+FROM pending a JOIN pending b ON a.feed = b.feed AND b.file_date > a.file_date
+                              AND a.first_landed_at > b.first_landed_at
+GROUP BY a.file_name, a.feed, a.file_date, a.first_landed_at"""

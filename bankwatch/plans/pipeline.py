@@ -432,3 +432,128 @@ def missed_fraud_events(spark: SparkSession, root: str) -> DataFrame:
     """Events the per-day backfill finds that the daily incremental report never emitted."""
     return fraud.multiset_excess(fraud.fraud_report_all_days(spark, root), report_replay(spark, root),
                                  "missed")
+
+
+# ---- Reference SQL (DuckDB), used to test the jobs above -----------------------------------
+
+def _file_date_sql(col: str) -> str:
+    run = f"regexp_extract({col}, '[0-9]+')"
+    return f"CASE WHEN length({run}) = 8 THEN CAST(try_strptime({run}, '%d%m%Y') AS DATE) END"
+
+
+_LOAD_DATES_SQL = f"""
+all_names AS (SELECT file_name FROM txn_feed UNION ALL SELECT file_name FROM terminal_feed
+              UNION ALL SELECT file_name FROM blacklist_feed),
+load_dates AS (SELECT DISTINCT {_file_date_sql('file_name')} AS load_date FROM all_names
+               WHERE {_file_date_sql('file_name')} IS NOT NULL),
+terminal_dates AS (SELECT DISTINCT {_file_date_sql('file_name')} AS d FROM terminal_feed
+                   WHERE {_file_date_sql('file_name')} IS NOT NULL),
+source_marks AS (
+  SELECT 'cards' AS table_name, max(coalesce(update_dt, create_dt)) AS m FROM card_src
+  UNION ALL SELECT 'accounts', max(coalesce(update_dt, create_dt)) FROM account_src
+  UNION ALL SELECT 'clients', max(coalesce(update_dt, create_dt)) FROM client_src
+),
+marks AS (
+  SELECT l.load_date, 'terminals' AS table_name,
+         greatest(TIMESTAMP '1890-01-01 00:00:00',
+                  coalesce((SELECT CAST(max(d) AS TIMESTAMP) FROM terminal_dates t WHERE t.d <= l.load_date),
+                           TIMESTAMP '1890-01-01 00:00:00')) AS last_update_dt
+  FROM load_dates l
+  UNION ALL
+  SELECT l.load_date, s.table_name,
+         greatest(TIMESTAMP '1890-01-01 00:00:00', coalesce(s.m, TIMESTAMP '1890-01-01 00:00:00'))
+  FROM load_dates l, source_marks s
+)"""
+
+ADVANCE_WATERMARKS_SQL = f"WITH {_LOAD_DATES_SQL}\nSELECT load_date, table_name, last_update_dt FROM marks"
+
+DAILY_INCREMENT_SQL = f"""WITH {_LOAD_DATES_SQL}
+SELECT table_name, last_update_dt FROM marks WHERE load_date = (SELECT max(load_date) FROM load_dates)"""
+
+_REPLAY_CTES = (feeds.TRANSACTION_LINES_SQL + "," + feeds.BLACKLIST_ROWS_SQL + ","
+                + terminals.TERMINAL_HISTORY_CTE_SQL + "," + _LOAD_DATES_SQL + """,
+kept AS (SELECT trans_id, ts AS trans_date, amt, card_num, oper_result, terminal, file_date AS kept_date
+         FROM txn_kept),
+listed AS (
+  SELECT passport_num, entry_ts AS entry_dt, file_date AS listed_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY passport_num ORDER BY file_date, file_name, row_no) AS rn
+    FROM bl_valid) WHERE rn = 1
+),
+day_of_load AS (
+  SELECT l.load_date,
+         (SELECT max(CAST(k.trans_date AS DATE)) FROM kept k WHERE k.kept_date <= l.load_date) AS latest_day
+  FROM load_dates l
+),
+picked_cards AS (
+  SELECT card_key, account FROM (
+    SELECT rtrim(card_num) AS card_key, account,
+           row_number() OVER (PARTITION BY rtrim(card_num)
+                              ORDER BY coalesce(update_dt, create_dt) DESC, card_num) AS rn
+    FROM card_src) WHERE rn = 1
+),
+state_rows AS (
+  SELECT d.load_date, k.trans_id, k.trans_date, CAST(k.trans_date AS DATE) AS day, k.card_num, k.amt,
+         k.oper_result, a.valid_to, c.client_id, c.passport_num, c.passport_valid_to, c.phone,
+         coalesce(c.last_name, '') || ' ' || coalesce(c.first_name, '') || ' ' || coalesce(c.patronymic, '') AS fio,
+         CASE WHEN b.listed_date <= d.load_date THEN b.entry_dt END AS entry_dt, t.terminal_city
+  FROM day_of_load d
+  JOIN kept k ON CAST(k.trans_date AS DATE) = d.latest_day AND k.kept_date <= d.load_date
+  JOIN picked_cards pc ON k.card_num = pc.card_key
+  JOIN account_src a ON a.account = pc.account
+  JOIN client_src c ON c.client_id = a.client
+  LEFT JOIN listed b ON b.passport_num = c.passport_num
+  JOIN terminal_history t ON t.terminal_id = k.terminal AND t.deleted_flg = 'N'
+       AND CAST(t.effective_from AS DATE) <= d.load_date AND t.effective_from <= k.trans_date
+       AND k.trans_date <= CASE WHEN t.effective_to >= CAST(d.load_date AS TIMESTAMP)
+                                THEN TIMESTAMP '9999-12-31 00:00:00' ELSE t.effective_to END
+),
+state_seq AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY load_date, day, client_id ORDER BY trans_date, trans_id) AS seq_no,
+    lead(terminal_city) OVER c AS next_city,
+    date_diff('second', trans_date, lead(trans_date) OVER c) AS gap_seconds,
+    date_diff('second', lag(trans_date, 3) OVER c, trans_date) AS span_seconds,
+    lag(oper_result, 1) OVER c AS prev1_result, lag(oper_result, 2) OVER c AS prev2_result,
+    lag(amt, 1) OVER c AS prev1_amt, lag(amt, 2) OVER c AS prev2_amt
+  FROM state_rows
+  WINDOW c AS (PARTITION BY load_date, day, card_num ORDER BY trans_date, trans_id)
+),
+replay_events AS (
+  SELECT load_date, trans_date AS event_dt, passport_num, fio, phone, e.event_type,
+         CAST(load_date + INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 10 HOUR + INTERVAL 5 MINUTE AS report_dt
+  FROM state_seq, (VALUES ('expired_contract'), ('blocked_passport'), ('expired_passport'),
+                          ('transactions from different cities'), ('trying to guess the balance')) e(event_type)
+  WHERE CASE e.event_type
+    WHEN 'expired_contract' THEN seq_no = 1 AND trans_date > valid_to
+    WHEN 'blocked_passport' THEN seq_no = 1 AND trans_date > entry_dt
+    WHEN 'expired_passport' THEN seq_no = 1 AND trans_date > passport_valid_to
+    WHEN 'transactions from different cities' THEN gap_seconds < 3600 AND next_city <> terminal_city
+    ELSE oper_result = 'SUCCESS' AND prev1_result = 'REJECT' AND prev2_result = 'REJECT'
+         AND prev1_amt > amt AND prev2_amt > prev1_amt AND span_seconds < 1200 END
+),
+replay_marks AS (
+  SELECT l.load_date,
+         greatest(TIMESTAMP '1890-01-01 00:00:00',
+                  coalesce((SELECT max(e.event_dt) FROM replay_events e WHERE e.load_date < l.load_date),
+                           TIMESTAMP '1890-01-01 00:00:00')) AS mark
+  FROM load_dates l
+),
+appended AS (
+  SELECT e.event_dt, e.passport_num, e.fio, e.phone, e.event_type, e.report_dt
+  FROM replay_events e JOIN replay_marks m USING (load_date) WHERE e.event_dt > m.mark
+)""")
+
+INCREMENTAL_REPORT_SQL = f"WITH {_REPLAY_CTES}\nSELECT * FROM appended"
+
+REPORT_WATERMARK_SQL = f"""WITH {_REPLAY_CTES}
+SELECT 'rep_fraud' AS table_name,
+       greatest(TIMESTAMP '1890-01-01 00:00:00', coalesce(max(event_dt), TIMESTAMP '1890-01-01 00:00:00')) AS last_update_dt
+FROM appended"""
+
+MISSED_FRAUD_EVENTS_SQL = f"""WITH
+backfill AS ({fraud._report_sql(days="all")}),
+daily AS ({INCREMENTAL_REPORT_SQL}),
+tagged AS (SELECT event_dt, passport_num, fio, phone, event_type, 1 AS d FROM backfill
+           UNION ALL SELECT event_dt, passport_num, fio, phone, event_type, -1 FROM daily)
+SELECT event_dt, passport_num, fio, phone, event_type, sum(d) AS missed
+FROM tagged GROUP BY ALL HAVING sum(d) > 0"""
