@@ -20,17 +20,23 @@ from bankwatch.functions import (
 )
 
 
+def _parsed_once(rows: DataFrame, **parsed) -> DataFrame:
+    """``rows`` with the ``parsed`` columns, each evaluated once per row.
+
+    The values come out of a one-element ``inline``: a filter on them cannot be pushed below the
+    generator, so the parsers are not evaluated a second time inside the pushed-down filter.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return rows.select("*", F.inline(F.array(packed)))
+
+
 def classify_transaction_lines(lines: DataFrame) -> DataFrame:
     """Transaction lines (all text) with their typed values and the first failing check.
 
     Checks, in order: ``bad_file_date``, ``no_id``, ``bad_time``, ``bad_amount``.
     """
-    typed = lines.select(
-        "*",
-        file_date("file_name").alias("file_date"),
-        parse_timestamp("trans_date").alias("_ts"),
-        parse_amount("amount").alias("amt"),
-    )
+    typed = _parsed_once(lines, file_date=file_date("file_name"),
+                         _ts=parse_timestamp("trans_date"), amt=parse_amount("amount"))
     reason = (F.when(F.col("file_date").isNull(), "bad_file_date")
               .when(is_blank("trans_id"), "no_id")
               .when(F.col("_ts").isNull(), "bad_time")
@@ -54,11 +60,8 @@ def transaction_rejects(classified: DataFrame) -> DataFrame:
 
 def classify_blacklist_rows(rows: DataFrame) -> DataFrame:
     """Blacklist rows with the listing date parsed; checks ``bad_file_date``, ``no_passport``, ``bad_date``."""
-    typed = rows.select(
-        "*",
-        file_date("file_name").alias("file_date"),
-        parse_listing_date("entry_dt").alias("_entry"),
-    )
+    typed = _parsed_once(rows, file_date=file_date("file_name"),
+                         _entry=parse_listing_date("entry_dt"))
     reason = (F.when(F.col("file_date").isNull(), "bad_file_date")
               .when(is_blank("passport_num"), "no_passport")
               .when(F.col("_entry").isNull(), "bad_date"))
