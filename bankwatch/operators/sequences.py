@@ -1,57 +1,135 @@
 """Per-day operation sequences of a card and of a client.
 
 Every window is bounded by the calendar day: a card's (or client's) operations of one day, ordered
-by time and then operation id, so operations in the same second have a fixed order. Partitioning
-by (day, card) keeps even a very busy card's work split across its days.
+by time and then operation id, so operations in the same second have a fixed order.
+
+A window partition is processed by one task, so a card or client holding a large share of a day's
+operations would load one task with all of them. Groups above ``hot_rows`` operations (counted
+with a map-side-combined aggregate) are therefore split into time buckets of ``bucket_seconds``.
+The window runs per bucket, and the rows at bucket edges are repaired from a small per-bucket
+summary: the last three operations before the bucket, the first one after it, and the number of
+operations in earlier buckets. The result is exactly that of one window over the whole group.
+Ordinary groups form a single bucket and take the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.functions import seconds_between
 
+# Groups with more operations in one day than this are split into time buckets.
+HOT_GROUP_ROWS = 1_000_000
+BUCKET_SECONDS = 60
+
+CARD = ("day", "card_num")
+CLIENT = ("day", "client_id")
+# Values of the previous operations, and of the next one, that the rules read.
+PREV_FIELDS = {"trans_id": "trans_id", "trans_date": "trans_date", "result": "oper_result", "amt": "amt"}
+NEXT_FIELDS = {"trans_id": "trans_id", "trans_date": "trans_date", "city": "terminal_city"}
+LAGS = 3
+
 
 def card_window(tie: Sequence[str] = ()):
-    return Window.partitionBy("day", "card_num").orderBy("trans_date", "trans_id", *tie)
+    return Window.partitionBy(*CARD).orderBy("trans_date", "trans_id", *tie)
 
 
 def client_window(tie: Sequence[str] = ()):
-    return Window.partitionBy("day", "client_id").orderBy("trans_date", "trans_id", *tie)
-
+    return Window.partitionBy(*CLIENT).orderBy("trans_date", "trans_id", *tie)
 
-def with_client_sequence(ops: DataFrame, tie: Sequence[str] = ()) -> DataFrame:
-    """Adds ``seq_no``: the operation's place among its client's operations of the day."""
-    return ops.withColumn("seq_no", F.row_number().over(client_window(tie)))
 
+def bucketed(ops: DataFrame, group: Sequence[str], hot_rows: int, bucket_seconds: int) -> DataFrame:
+    """Adds ``_hot`` (the group has more than ``hot_rows`` rows) and ``_bucket`` (0 unless hot).
 
-def with_card_neighbours(ops: DataFrame, tie: Sequence[str] = ()) -> DataFrame:
+    Buckets follow ``trans_date``, so their order agrees with the operations' order. The hot
+    groups are few (at most rows / ``hot_rows``), which bounds the broadcast list.
+    """
+    group = list(group)
+    counts = ops.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(*group, F.lit(True).alias("_hot"))
+    flagged = ops.join(F.broadcast(hot), group, "left").withColumn(
+        "_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+    since_midnight = F.timestamp_diff("SECOND", F.col("day").cast("timestamp_ntz"), F.col("trans_date"))
+    bucket = F.when(F.col("_hot"), F.floor(since_midnight / bucket_seconds)).otherwise(F.lit(0))
+    return flagged.withColumn("_bucket", bucket.cast("bigint"))
+
+
+def _in_bucket(group: Sequence[str], tie: Sequence[str]):
+    # _hot depends on the group alone, so partitioning by it changes nothing but lets a filter
+    # on it move below the window.
+    keys = [*group, "_hot", "_bucket"]
+    return (Window.partitionBy(*keys).orderBy("trans_date", "trans_id", *tie),
+            Window.partitionBy(*keys))
+
+
+def with_client_sequence(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS,
+                         bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds ``seq_no``: the operation's place among its client's operations of the day."""
+    columns = ops.columns
+    w, _ = _in_bucket(CLIENT, tie)
+    x = bucketed(ops, CLIENT, hot_rows, bucket_seconds).withColumn("_rn", F.row_number().over(w))
+    sizes = (x.where(F.col("_hot")).groupBy(*CLIENT, "_bucket").agg(F.max("_rn").alias("_size"))
+             .withColumn("_offset", F.sum("_size").over(
+                 Window.partitionBy(*CLIENT).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+             .drop("_size"))
+    x = x.join(sizes, [*CLIENT, "_bucket"], "left")
+    seq = (F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
+    return x.select(*columns, seq.alias("seq_no"))
+
+
+def with_card_neighbours(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS,
+                         bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds the card's next operation and its three previous ones within the day.
 
     Columns: ``next_trans_id``, ``next_trans_date``, ``next_city``, ``gap_seconds`` and, for
     i = 1..3, ``prev{i}_trans_id``, ``prev{i}_trans_date``, ``prev{i}_result``, ``prev{i}_amt``;
     ``span_seconds`` is the time since the third previous operation.
     """
-    w = card_window(tie)
-    cols = [
-        F.lead("trans_id").over(w).alias("next_trans_id"),
-        F.lead("trans_date").over(w).alias("next_trans_date"),
-        F.lead("terminal_city").over(w).alias("next_city"),
-    ]
-    for i in (1, 2, 3):
-        cols += [
-            F.lag("trans_id", i).over(w).alias(f"prev{i}_trans_id"),
-            F.lag("trans_date", i).over(w).alias(f"prev{i}_trans_date"),
-            F.lag("oper_result", i).over(w).alias(f"prev{i}_result"),
-            F.lag("amt", i).over(w).alias(f"prev{i}_amt"),
-        ]
-    return (ops.select("*", *cols)
+    columns = ops.columns
+    w, whole = _in_bucket(CARD, tie)
+    local = [F.lead(src).over(w).alias(f"_next_{name}") for name, src in NEXT_FIELDS.items()]
+    for i in range(1, LAGS + 1):
+        local += [F.lag(src, i).over(w).alias(f"_prev{i}_{name}") for name, src in PREV_FIELDS.items()]
+    x = bucketed(ops, CARD, hot_rows, bucket_seconds).select(
+        "*", *local, F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt"))
+
+    # Edges of the hot groups' buckets: the first row, and the last LAGS rows.
+    rn, cnt = F.col("_rn"), F.col("_cnt")
+    head = F.struct(*[F.col(src).alias(name) for name, src in NEXT_FIELDS.items()])
+    tail = F.struct(rn.alias("_rn"), *[F.col(src).alias(name) for name, src in PREV_FIELDS.items()])
+    edges = (x.where(F.col("_hot") & ((rn == 1) | (rn > cnt - LAGS)))
+             .groupBy(*CARD, "_bucket")
+             .agg(F.max(F.when(rn == 1, head)).alias("_head"),
+                  F.sort_array(F.collect_list(F.when(rn > cnt - LAGS, tail))).alias("_tail")))
+    by_bucket = Window.partitionBy(*CARD).orderBy("_bucket")
+    # Every bucket holds at least one row, so the LAGS rows before a bucket lie in the LAGS
+    # buckets before it.
+    edges = edges.select(*CARD, "_bucket",
+                         F.lead("_head").over(by_bucket).alias("_after"),
+                         F.flatten(F.collect_list("_tail").over(by_bucket.rowsBetween(-LAGS, -1)))
+                         .alias("_before"))
+    x = x.join(edges, [*CARD, "_bucket"], "left")
+
+    def prev(i: int, name: str) -> Column:
+        # Counted from the end of the rows before the bucket: -1 is the one just before it.
+        earlier = F.try_element_at(F.col("_before"), F.least(rn - i - 1, F.lit(-1)).cast("int"))
+        return F.when(rn > i, F.col(f"_prev{i}_{name}")).otherwise(earlier[name])
+
+    def nxt(name: str) -> Column:
+        return F.when(rn < cnt, F.col(f"_next_{name}")).otherwise(F.col("_after")[name])
+
+    out = [nxt(name).alias(f"next_{name}") for name in NEXT_FIELDS]
+    for i in range(1, LAGS + 1):
+        out += [prev(i, name).alias(f"prev{i}_{name}") for name in PREV_FIELDS]
+    return (x.select(*columns, *out)
             .withColumn("gap_seconds", seconds_between("trans_date", "next_trans_date"))
             .withColumn("span_seconds", seconds_between("prev3_trans_date", "trans_date")))
 
 
-def with_sequences(ops: DataFrame, tie: Sequence[str] = ()) -> DataFrame:
-    return with_card_neighbours(with_client_sequence(ops, tie), tie)
+def with_sequences(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS,
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    return with_card_neighbours(with_client_sequence(ops, tie, hot_rows, bucket_seconds), tie,
+                                hot_rows, bucket_seconds)
