@@ -280,6 +280,19 @@ def all_versions_extra_alerts(spark: SparkSession, root: str) -> DataFrame:
     return multiset_excess(fraud_report(i, versions="all"), fraud_report(i), "extra")
 
 
+def report_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring: per day and rule, how many operations and distinct clients the report flags.
+
+    Every day is evaluated on its own, as in the backfill. The two counts are exact; Spark
+    aggregates the distinct ids map-side per (day, rule, id) before the final count, so no id list
+    is gathered in one task.
+    """
+    events = fraud_events(inputs_from_tables(spark, root), days="all")
+    return (events.groupBy("day", "event_type")
+            .agg(F.count_distinct("trans_id").alias("operations"),
+                 F.count_distinct("client_id").alias("clients")))
+
+
 # ---- Reference SQL (DuckDB), used to test the jobs above -----------------------------------
 
 _BASE_CTES = (feeds.TRANSACTION_LINES_SQL + "," + feeds.BLACKLIST_ROWS_SQL + ","
@@ -356,7 +369,7 @@ _CITY = "gap_seconds < 3600 AND next_city <> terminal_city"
 
 def _report_sql(days: str = "latest", versions: str = "as_of", first_only: bool = True,
                 full_chain: bool = False, run_ts: str = "2026-03-17 10:05:00",
-                with_trans_id: bool = False) -> str:
+                with_trans_id: bool = False, extra: str = "") -> str:
     first = "seq_no = 1 AND " if first_only else ""
     guess = _GUESSING + (f" AND {_FULL_CHAIN}" if full_chain else "")
     rules = [
@@ -366,7 +379,7 @@ def _report_sql(days: str = "latest", versions: str = "as_of", first_only: bool
         ("transactions from different cities", _CITY),
         ("trying to guess the balance", guess),
     ]
-    extra = "trans_id, " if with_trans_id else ""
+    extra = ("trans_id, " if with_trans_id else "") + extra
     branches = "\nUNION ALL\n".join(
         f"SELECT {extra}trans_date AS event_dt, passport_num, fio, phone, '{label}' AS event_type, "
         f"TIMESTAMP '{run_ts}' AS report_dt FROM seq WHERE {cond}" for label, cond in rules)
@@ -461,6 +474,12 @@ FRAUD_REPORT_FOR_DAY_SQL = _report_sql(days="2026-03-01")
 FRAUD_REPORT_ALL_VERSIONS_SQL = _report_sql(versions="all")
 FRAUD_REPORT_PROSE_RULES_SQL = _report_sql(first_only=False, full_chain=True)
 
+REPORT_RULE_COUNTS_SQL = f"""WITH events AS (
+{_report_sql(days="all", with_trans_id=True, extra="client_id, day, ")})
+SELECT day, event_type, count(DISTINCT trans_id) AS operations,
+       count(DISTINCT client_id) AS clients
+FROM events GROUP BY day, event_type"""
+
 ALL_VERSIONS_EXTRA_ALERTS_SQL = f"""WITH
 more AS ({_report_sql(versions="all")}),
 less AS ({_report_sql()}),
