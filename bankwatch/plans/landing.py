@@ -32,6 +32,11 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     return landing.late_landings(pending_files(spark, root))
 
 
+def landing_size_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Feed files that landed more than once with different reported sizes."""
+    return landing.size_anomalies(landings(spark, root))
+
+
 # ---- Reference SQL (DuckDB), used to test the jobs above -----------------------------------
 
 def _file_date_sql(col: str) -> str:
@@ -81,3 +86,13 @@ SELECT a.file_name, a.feed, a.file_date, a.first_landed_at, count(*) AS overtake
 FROM pending a JOIN pending b ON a.feed = b.feed AND b.file_date > a.file_date
                               AND a.first_landed_at > b.first_landed_at
 GROUP BY a.file_name, a.feed, a.file_date, a.first_landed_at"""
+
+LANDING_SIZE_ANOMALIES_SQL = f"""WITH {PENDING_FILES_CTE_SQL}
+SELECT l.file_name, n.feed, n.file_date, count(*) AS landings, count(DISTINCT l.size_bytes) AS sizes,
+       min(l.landed_at) AS first_landed_at, arg_min(l.size_bytes, (l.landed_at, l.size_bytes)) AS first_size,
+       max(l.landed_at) AS last_landed_at, arg_max(l.size_bytes, (l.landed_at, l.size_bytes)) AS last_size
+FROM landing_log l
+JOIN (SELECT DISTINCT file_name, feed, file_date FROM named
+      WHERE feed IS NOT NULL AND file_date IS NOT NULL) n USING (file_name)
+GROUP BY l.file_name, n.feed, n.file_date
+HAVING count(DISTINCT l.size_bytes) > 1"""

@@ -267,6 +267,23 @@ def test_pending_files_skips_the_ledger_and_orders_by_date(spark):
         [("transactions", "transactions_01032021_0.txt")]
 
 
+def test_size_anomalies_flag_only_relandings_of_another_size(spark):
+    log = spark.createDataFrame(
+        [("terminals_01032021_0000.xlsx", D(2021, 3, 2), 500),
+         ("terminals_01032021_0000.xlsx", D(2021, 3, 3), 700),
+         ("terminals_01032021_0000.xlsx", D(2021, 3, 3), 600),   # ties with the 700-byte copy
+         ("terminals_01032021_0001.xlsx", D(2021, 3, 2), 900),   # another batch of the date
+         ("transactions_02032021_0000.txt", D(2021, 3, 3), 80),
+         ("transactions_02032021_0000.txt", D(2021, 3, 4), 80),  # landed twice, same size
+         ("transactions_x.txt", D(2021, 3, 1), 10),
+         ("transactions_x.txt", D(2021, 3, 2), 20)],             # no date in the name
+        "file_name string, landed_at timestamp_ntz, size_bytes bigint")
+    got = [(r["file_name"], r["landings"], r["sizes"], r["first_size"], r["last_size"])
+           for r in landing.size_anomalies(log).collect()]
+    assert got == [("terminals_01032021_0000.xlsx", 3, 3, 500, 700)]
+
+
+
 def plan_text(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
