@@ -71,6 +71,25 @@ def terminal_changes(spark: SparkSession, root: str) -> DataFrame:
         F.col("terminal_address").alias("new_address"))
 
 
+_CHANGE_PAIRS = (("type", "old_type", "new_type"), ("city", "old_city", "new_city"),
+                 ("address", "old_address", "new_address"))
+
+
+def terminal_blank_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Terminal versions opened only because an attribute gained or lost leading or trailing blanks.
+
+    The history compares attributes exactly, so 'City' and 'City ' make a new version, and the
+    city-change rule then sees two cities. ``blank_only_columns`` names the attributes that differ
+    only in blanks; every other attribute is unchanged.
+    """
+    same = [F.trim(F.col(old)).eqNullSafe(F.trim(F.col(new))) for _, old, new in _CHANGE_PAIRS]
+    blank_only = F.array(*[F.when(~F.col(old).eqNullSafe(F.col(new)), F.lit(name))
+                           for name, old, new in _CHANGE_PAIRS])
+    changes = terminal_changes(spark, root)
+    return (changes.where(same[0] & same[1] & same[2])
+            .withColumn("blank_only_columns", F.filter(blank_only, lambda c: c.isNotNull())))
+
+
 def deleted_terminals(spark: SparkSession, root: str) -> DataFrame:
     """Terminals each snapshot deletes: live before the date, missing from that day's snapshot."""
     gone = build_terminal_history(spark, root).deletions
@@ -197,3 +216,13 @@ WHERE nxt IS NOT NULL AND effective_to <> nxt - INTERVAL 1 SECOND
 UNION ALL
 SELECT terminal_id, effective_from, 'last_not_open' FROM h
 WHERE nxt IS NULL AND effective_to <> TIMESTAMP '9999-12-31 00:00:00'"""
+
+TERMINAL_BLANK_VARIANTS_SQL = f"""WITH changes AS ({TERMINAL_CHANGES_SQL})
+SELECT *, list_filter([CASE WHEN old_type IS DISTINCT FROM new_type THEN 'type' END,
+                       CASE WHEN old_city IS DISTINCT FROM new_city THEN 'city' END,
+                       CASE WHEN old_address IS DISTINCT FROM new_address THEN 'address' END],
+                      lambda x: x IS NOT NULL) AS blank_only_columns
+FROM changes
+WHERE trim(old_type) IS NOT DISTINCT FROM trim(new_type)
+  AND trim(old_city) IS NOT DISTINCT FROM trim(new_city)
+  AND trim(old_address) IS NOT DISTINCT FROM trim(new_address)"""
