@@ -141,6 +141,39 @@ def blacklist_relisted(spark: SparkSession, root: str) -> DataFrame:
                     "first_entry_dt", "last_entry_dt", "dates"))
 
 
+def blacklist_month_rollover(spark: SparkSession, root: str) -> DataFrame:
+    """Passports in a month's last blacklist file that the next month's first file no longer lists.
+
+    The files are cumulative from the 1st of the month, so the first file of a month restarts the
+    list; this shows what each restart dropped. The fact keeps a passport once listed, so these
+    passports stay blacklisted. Dates are file dates that have valid rows, the batches of a date
+    taken together, and passports are compared as written.
+    """
+    rows = parse_blacklist(spark, root).select(
+        "passport_num", "entry_dt", "file_date", F.trunc("file_date", "month").alias("month"))
+    bounds = rows.groupBy("month").agg(F.min("file_date").alias("first_date"),
+                                      F.max("file_date").alias("last_date"))
+    # One row per calendar month that has files, so broadcasting it is bounded by the calendar.
+    turns = F.broadcast(
+        bounds.alias("m").join(bounds.alias("n"), F.col("n.month") == F.add_months("m.month", 1))
+        .select(F.col("m.month").alias("month"), F.col("m.last_date").alias("last_file_date"),
+                F.col("n.first_date").alias("next_file_date")))
+    # Rows of the last date and of the next month's first date meet in one group per passport
+    # and turn, so a single shuffle (partially aggregated) decides each passport.
+    on_last = rows.join(turns.drop("month"), F.col("file_date") == F.col("last_file_date")) \
+        .select("passport_num", "last_file_date", "next_file_date", "entry_dt",
+                F.lit(False).alias("_next"))
+    on_next = rows.join(turns.drop("month"), F.col("file_date") == F.col("next_file_date")) \
+        .select("passport_num", "last_file_date", "next_file_date",
+                F.lit(None).cast("timestamp_ntz").alias("entry_dt"), F.lit(True).alias("_next"))
+    return (on_last.unionByName(on_next)
+            .groupBy("passport_num", "last_file_date", "next_file_date")
+            .agg(F.max("_next").alias("_kept"), F.min("entry_dt").alias("entry_dt"))
+            .where(~F.col("_kept"))
+            .select(F.trunc("last_file_date", "month").alias("month"), "last_file_date",
+                    "next_file_date", "passport_num", "entry_dt"))
+
+
 # ---- Reference SQL (DuckDB) over the feed tables, used to test the jobs above ---------------
 
 def _file_date_sql(col: str) -> str:
@@ -258,3 +291,15 @@ SELECT v.passport_num, f.entry_dt AS kept_entry_dt, min(v.entry_ts) AS first_ent
        max(v.entry_ts) AS last_entry_dt, count(DISTINCT v.entry_ts) AS dates
 FROM bl_valid v JOIN blacklist_fact f USING (passport_num)
 GROUP BY v.passport_num, f.entry_dt HAVING count(DISTINCT v.entry_ts) >= 2"""
+
+BLACKLIST_MONTH_ROLLOVER_SQL = f"""WITH {BLACKLIST_ROWS_SQL},
+v AS (SELECT passport_num, entry_ts AS entry_dt, file_date FROM bl_valid),
+bounds AS (SELECT date_trunc('month', file_date) AS month, min(file_date) AS first_date,
+                  max(file_date) AS last_date FROM v GROUP BY 1),
+turns AS (SELECT m.month, m.last_date, n.first_date AS next_date
+          FROM bounds m JOIN bounds n ON n.month = m.month + INTERVAL 1 MONTH)
+SELECT CAST(t.month AS DATE) AS month, t.last_date AS last_file_date, t.next_date AS next_file_date,
+       v.passport_num, min(v.entry_dt) AS entry_dt
+FROM turns t JOIN v ON v.file_date = t.last_date
+WHERE NOT EXISTS (SELECT 1 FROM v w WHERE w.file_date = t.next_date AND w.passport_num = v.passport_num)
+GROUP BY ALL"""
