@@ -153,20 +153,21 @@ def blacklist_month_rollover(spark: SparkSession, root: str) -> DataFrame:
         "passport_num", "entry_dt", "file_date", F.trunc("file_date", "month").alias("month"))
     bounds = rows.groupBy("month").agg(F.min("file_date").alias("first_date"),
                                       F.max("file_date").alias("last_date"))
-    # One row per calendar month that has files, so broadcasting it is bounded by the calendar.
-    turns = F.broadcast(
-        bounds.alias("m").join(bounds.alias("n"), F.col("n.month") == F.add_months("m.month", 1))
-        .select(F.col("m.month").alias("month"), F.col("m.last_date").alias("last_file_date"),
-                F.col("n.first_date").alias("next_file_date")))
-    # Rows of the last date and of the next month's first date meet in one group per passport
-    # and turn, so a single shuffle (partially aggregated) decides each passport.
-    on_last = rows.join(turns.drop("month"), F.col("file_date") == F.col("last_file_date")) \
-        .select("passport_num", "last_file_date", "next_file_date", "entry_dt",
-                F.lit(False).alias("_next"))
-    on_next = rows.join(turns.drop("month"), F.col("file_date") == F.col("next_file_date")) \
-        .select("passport_num", "last_file_date", "next_file_date",
-                F.lit(None).cast("timestamp_ntz").alias("entry_dt"), F.lit(True).alias("_next"))
-    return (on_last.unionByName(on_next)
+    turns = (bounds.alias("m")
+             .join(bounds.alias("n"), F.col("n.month") == F.add_months("m.month", 1))
+             .select(F.col("m.last_date").alias("last_file_date"),
+                     F.col("n.first_date").alias("next_file_date")))
+    # Each turn gives two dates to look at: its last date and the next month's first date. That is
+    # two rows per calendar month, so broadcasting them is bounded by the calendar. One equi-join
+    # tags every row of those dates, and one shuffle (partially aggregated) decides each passport.
+    looked_at = turns.select("last_file_date", "next_file_date", F.explode(F.array(
+        F.struct(F.col("last_file_date").alias("_date"), F.lit(False).alias("_next")),
+        F.struct(F.col("next_file_date").alias("_date"), F.lit(True).alias("_next")))).alias("_look"))
+    tagged = rows.join(F.broadcast(looked_at.select("last_file_date", "next_file_date", "_look.*")),
+                       F.col("file_date") == F.col("_date")) \
+        .select("passport_num", "last_file_date", "next_file_date", "_next",
+                F.when(~F.col("_next"), F.col("entry_dt")).alias("entry_dt"))
+    return (tagged
             .groupBy("passport_num", "last_file_date", "next_file_date")
             .agg(F.max("_next").alias("_kept"), F.min("entry_dt").alias("entry_dt"))
             .where(~F.col("_kept"))
