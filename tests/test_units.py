@@ -17,7 +17,7 @@ from bankwatch.functions import (
     parse_timestamp,
     ts_lit,
 )
-from bankwatch.operators import fraud, sequences
+from bankwatch.operators import blacklist, fraud, sequences
 from bankwatch.operators.history import apply_changes, history_violations
 from bankwatch.plans import fraud as fraud_plans
 from bankwatch.schemas import OPEN_END
@@ -284,6 +284,28 @@ def test_size_anomalies_flag_only_relandings_of_another_size(spark):
 
 
 
+def test_month_rollover_lists_what_the_next_month_first_date_drops(spark):
+    d = dt.date
+    rows = [("1111111111", D(2026, 2, 3), d(2026, 2, 3)),
+            ("1111111111", D(2026, 2, 3), d(2026, 2, 27)),
+            ("2222222222", D(2026, 2, 20), d(2026, 2, 27)),  # two batches of the last date
+            ("2222222222", D(2026, 2, 21), d(2026, 2, 27)),
+            ("3333 333333", D(2026, 2, 25), d(2026, 2, 27)),  # listed with a blank
+            ("3333333333", D(2026, 3, 2), d(2026, 3, 2)),     # without it: another passport
+            ("1111111111", D(2026, 2, 3), d(2026, 3, 2)),     # kept across the turn
+            ("2222222222", D(2026, 3, 1), d(2026, 3, 5)),     # back only after the first date
+            ("4444444444", D(2026, 4, 1), d(2026, 4, 1))]     # April has no following month
+    listings = spark.createDataFrame(rows, "passport_num string, entry_dt timestamp_ntz, file_date date")
+    got = sorted((r["month"], r["last_file_date"], r["next_file_date"], r["passport_num"], r["entry_dt"])
+                 for r in blacklist.month_rollover_drops(listings).collect())
+    assert got == [
+        (d(2026, 2, 1), d(2026, 2, 27), d(2026, 3, 2), "2222222222", D(2026, 2, 20)),
+        (d(2026, 2, 1), d(2026, 2, 27), d(2026, 3, 2), "3333 333333", D(2026, 2, 25)),
+        (d(2026, 3, 1), d(2026, 3, 5), d(2026, 4, 1), "2222222222", D(2026, 3, 1)),
+    ]
+
+
+
 def plan_text(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
