@@ -38,33 +38,29 @@ def band_count(percent: int) -> int:
 
 
 class Signer:
-    """Signature coordinates: minima of one permutation, shifted around the circle by one place each."""
+    """Signature coordinates: minima of one permutation, shifted around the circle by one place each.
 
-    CHUNK = 128
+    The permutation multiplies, folds and multiplies again, modulo 2**32. As its first step is linear,
+    the factor is applied to the shingles and to the shifts beforehand.
+    """
+
+    CHUNK, FIRST, SECOND = 128, np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 
     def __init__(self, size: int):
-        self.shifts = np.arange(size, dtype=np.uint32)
+        self.shifts = np.arange(size, dtype=np.uint32) * self.FIRST
         self.values = np.empty((self.CHUNK, size), dtype=np.uint32)
-        self.shifted = np.empty_like(self.values)
-
-    def _permute(self, x: np.ndarray, y: np.ndarray) -> None:
-        """The second permutation of the 32-bit numbers, in place; ``y`` is working space."""
-        np.multiply(x, np.uint32(0x9E3779B1), out=x)
-        np.right_shift(x, np.uint32(15), out=y)
-        np.bitwise_xor(x, y, out=x)
-        np.multiply(x, np.uint32(0x85EBCA77), out=x)
-        np.right_shift(x, np.uint32(13), out=y)
-        np.bitwise_xor(x, y, out=x)
-        np.multiply(x, np.uint32(0xC2B2AE3D), out=x)
+        self.folded = np.empty_like(self.values)
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
-        spread = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
+        spread = (mix(shingles) >> np.uint64(32)).astype(np.uint32) * self.FIRST
         lowest = np.full(len(self.shifts), 0xFFFFFFFF, dtype=np.uint32)
         for start in range(0, len(spread), self.CHUNK):
             part = spread[start : start + self.CHUNK]
-            x, y = self.values[: len(part)], self.shifted[: len(part)]
+            x, y = self.values[: len(part)], self.folded[: len(part)]
             np.subtract(part[:, None], self.shifts, out=x)
-            self._permute(x, y)
+            np.right_shift(x, np.uint32(15), out=y)
+            np.bitwise_xor(x, y, out=x)
+            np.multiply(x, self.SECOND, out=x)
             np.minimum(lowest, x.min(axis=0), out=lowest)
         return lowest
 

@@ -34,12 +34,14 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def per_text(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], columns: str,
-             id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def per_text(docs: DataFrame, make: Callable[[], Callable], columns: str,
+             id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = (),
+             together: bool = False) -> DataFrame:
     """One row per document: its id, the columns of ``keep``, then what the function gives for its text.
 
     ``make`` runs once per task and returns the function, so tables it needs are built there. A NULL
-    text counts as empty. Other columns of ``docs`` are ignored.
+    text counts as empty. Other columns of ``docs`` are ignored. With ``together``, the function takes a
+    list of texts and gives one tuple for each.
     """
     kept = docs.select(id_column, *keep, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
     added = _parse_datatype_string(columns)
@@ -51,7 +53,8 @@ def per_text(docs: DataFrame, make: Callable[[], Callable[[str], tuple]], column
         compute = make()
         for part in slices(batches):
             if part.num_rows:
-                rows = [compute(t) for t in part.column(width).to_pylist()]
+                texts = part.column(width).to_pylist()
+                rows = compute(texts) if together else map(compute, texts)
                 made = [pa.array(c, type=out.field(width + i).type) for i, c in enumerate(zip(*rows))]
                 kept_arrays = [part.column(i).cast(out.field(i).type) for i in range(width)]
                 yield pa.RecordBatch.from_arrays([*kept_arrays, *made], schema=out)
