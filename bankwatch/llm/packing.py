@@ -139,7 +139,11 @@ def pack_pieces(pieces: DataFrame, length: int = 4096) -> DataFrame:
     return dealt.groupBy("_group").applyInPandas(_pack_group(length), schema).drop("_order", "_group")
 
 
+def default_vocabulary() -> str:
+    """A lower-casing word tokenizer in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Pack ``documents`` into sequences of at most 4096 tokens of a lower-casing word tokenizer."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(tokenized_pieces(documents(spark, folder), vocabulary))
+    """Pack ``documents`` into sequences of at most 4096 tokens."""
+    return pack_pieces(tokenized_pieces(documents(spark, folder), vocabulary or default_vocabulary()))
