@@ -26,7 +26,7 @@ SMOOTHING = 20.0
 # Neighbouring trigrams repeat each other's evidence; each counts as this part of one.
 TRIGRAM_WEIGHT = 0.3
 # A text is in no known language if its trigrams are this much less likely, each, than in training.
-SLACK = 1.5
+SLACK = 3.5
 
 
 def trigram_slots(text: str) -> np.ndarray:
