@@ -23,6 +23,8 @@ BAND_ROWS = 6
 MISS = 1e-6
 # Candidate groups are compared in blocks of about this many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 2_000_000
+# Candidates' ids go to every task that reads texts if they are at most this many, else texts are shuffled.
+BROADCAST_IDS = 4_000_000
 # Shingles held by more documents than this are counted by matrix products, others pair by pair.
 COMMON = 24
 
@@ -165,7 +167,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / F.lit(BLOCK_DOCS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES))).cast("int").alias("blocks"))
     members = saved(members.join(blocks, "component").where("id IS NOT NULL").select("node", "id", "component", "blocks"))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(members, "id")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        F.broadcast(members) if members.count() <= BROADCAST_IDS else members, "id")
     sets = per_text(texts, lambda: lambda t: ((s := shingle_set(t, shingle_words)).tobytes(), _set_key(s) if len(s) else None),
                     "shingles binary, found bigint", "node", "text", ("component", "blocks")).where("found = node")
     own = F.pmod("node", "blocks")
