@@ -116,10 +116,10 @@ def _grow(table: pd.DataFrame, names: list[str]) -> list[Condition]:
 def learn(table: pd.DataFrame) -> list[list[Condition]]:
     """Rules in the order learned. ``table`` has the features and ``low``, true for low quality.
 
-    Every third row is held back for pruning. Without low-quality rows there are no rules.
+    A third of the rows, drawn with a fixed seed, is held back for pruning. Without low-quality rows there are no rules.
     """
     names = [c for c in table.columns if c != "low"]
-    held = np.arange(len(table)) % 3 == 2
+    held = np.random.default_rng(0).permutation(len(table)) % 3 == 2
     grow, prune = table[~held], table[held]
     rules: list[list[Condition]] = []
     while len(rules) < MAX_RULES and grow["low"].any():

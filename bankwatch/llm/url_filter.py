@@ -35,12 +35,15 @@ def path_of(url: Column) -> Column:
 
 def deciding_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; both NULL without one."""
-    rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for decision, text in sorted(rules, key=lambda r: len(r[1])):
-        domain, slash, start = text.partition("/")
-        fits = ((host == domain) | host.endswith("." + domain)) & path.startswith(slash + start)
-        rule, verdict = F.when(fits, F.lit(text)).otherwise(rule), F.when(fits, F.lit(decision)).otherwise(verdict)
-    return rule, verdict
+    ordered = sorted(rules, key=lambda r: -len(r[1]))
+    table = F.array(*[F.struct(F.lit(text).alias("rule"), F.lit(verdict).alias("verdict"), F.lit(text.split("/")[0]).alias("domain"),
+                               F.lit(text[text.index("/"):]).alias("start")) for verdict, text in ordered])
+
+    def fits(rule: Column) -> Column:
+        return ((host == rule.domain) | F.endswith(host, F.concat(F.lit("."), rule.domain))) & F.startswith(path, rule.start)
+
+    first = F.get(F.filter(table, fits), F.lit(0))
+    return first["rule"], first["verdict"]
 
 
 def _grams(urls: DataFrame, *keep: str) -> DataFrame:
