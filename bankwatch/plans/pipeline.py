@@ -2,6 +2,7 @@
 
 Layout under the warehouse folder (every table is Parquet):
 
+    staging/<dim>/load_id=              the source rows that a load read; histories and marks use these
     facts/transactions/day=...          insert-only, appended
     facts/passport_blacklist/           insert-only, appended
     history/<dim>/part=closed/load_id=  versions closed by a load; never rewritten
@@ -27,7 +28,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bankwatch.functions import change_time, file_date, seconds_between, ts_lit
 from bankwatch.operators import enrich, parsing
@@ -37,30 +37,44 @@ from bankwatch.operators.incremental import changed_since, new_rows
 from bankwatch.plans import dimensions, feeds, fraud, terminals
 from bankwatch.schemas import OPEN_END, SOURCE_DIMENSIONS, TERMINALS, WATERMARK_START
 from bankwatch.session import scratch_path
-from bankwatch.sources.tables import BLACKLIST_FEED, TERMINAL_FEED, TXN_FEED, read_table
+from bankwatch.sources.landing import feed_of
+from bankwatch.sources.tables import (
+    BLACKLIST_FEED,
+    LANDING_LOG,
+    TERMINAL_FEED,
+    TXN_FEED,
+    read_if_there,
+    read_table,
+)
 
 MARK_TABLES = ("terminals", "cards", "accounts", "clients")
 REPORT_TABLE = "rep_fraud"
+REPORT_SCHEMA = ("event_dt timestamp_ntz, passport_num string, fio string, phone string, event_type string, "
+                 "report_dt timestamp_ntz")
 
 
 @dataclass
 class FeedBatch:
-    """Rows of landed feed files: transaction lines, terminal rows, blacklist rows (all text)."""
+    """Rows of landed feed files: transaction lines, terminal rows, blacklist rows (all text).
+
+    ``files`` lists the landed files (``file_name``), so that those without rows count as loaded too.
+    """
 
     txn_lines: DataFrame
     terminal_rows: DataFrame
     blacklist_rows: DataFrame
+    files: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> "FeedBatch":
         return cls(read_table(spark, root, TXN_FEED), read_table(spark, root, TERMINAL_FEED),
-                   read_table(spark, root, BLACKLIST_FEED))
+                   read_table(spark, root, BLACKLIST_FEED), read_table(spark, root, LANDING_LOG))
 
     def restricted(self, files: DataFrame) -> "FeedBatch":
         """Only the rows of the given files (column ``file_name``)."""
         keep = files.select("file_name").distinct()
         return FeedBatch(*(df.join(keep, "file_name", "left_semi")
-                           for df in (self.txn_lines, self.terminal_rows, self.blacklist_rows)))
+                           for df in (self.txn_lines, self.terminal_rows, self.blacklist_rows)), files=keep)
 
 
 @dataclass
@@ -87,10 +101,7 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def _read(self, *parts: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(*parts))
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, self.path(*parts))
 
     def control(self) -> list:
         """Committed watermark rows of every load (a few rows per load)."""
@@ -130,6 +141,14 @@ class Warehouse:
         df = self._read("facts", name)
         return None if df is None else df.drop("day")
 
+    def latest_day(self) -> DataFrame | None:
+        """The transactions of the latest day; only that day's partition is read."""
+        df = self._read("facts", "transactions")
+        if df is None:
+            return None
+        latest = df.agg(F.max("day")).first()[0]
+        return df.where(F.col("day") == F.lit(latest)).drop("day")
+
     def ledger(self) -> DataFrame | None:
         return self._committed_rows("ledger")
 
@@ -185,8 +204,9 @@ def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources:
     load_id = _new_load_id(wh)
     ledger = wh.ledger()
     if ledger is not None:
-        batch = FeedBatch(*(df.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
-                            for df in (batch.txn_lines, batch.terminal_rows, batch.blacklist_rows)))
+        loaded = ledger.select("file_name").distinct()
+        batch = FeedBatch(*(df if df is None else df.join(loaded, "file_name", "left_anti")
+                            for df in (batch.txn_lines, batch.terminal_rows, batch.blacklist_rows, batch.files)))
 
     def tag(df: DataFrame) -> DataFrame:
         return df.withColumn("load_id", F.lit(load_id))
@@ -222,7 +242,10 @@ def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources:
 
     # Source tables: rows changed after each table's mark.
     for spec in SOURCE_DIMENSIONS:
-        extract = changed_since(sources.of(spec.name), spec.columns, marks[spec.name])
+        # Staged first: the history and the mark must come from one reading of a live source.
+        staging = wh.path("staging", spec.name, f"load_id={load_id}")
+        changed_since(sources.of(spec.name), spec.columns, marks[spec.name]).write.parquet(staging)
+        extract = spark.read.parquet(staging)
         if extract.isEmpty():
             continue
         update = apply_changes(extract, spec.keys, spec.tracked, at="update_dt",
@@ -232,7 +255,10 @@ def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources:
 
     # Ledger, then the control rows that commit the load.
     files = (batch.txn_lines.select("file_name").unionByName(batch.terminal_rows.select("file_name"))
-             .unionByName(batch.blacklist_rows.select("file_name")).distinct())
+             .unionByName(batch.blacklist_rows.select("file_name")))
+    if batch.files is not None:
+        files = files.unionByName(batch.files.where(feed_of(F.col("file_name")).isNotNull()).select("file_name"))
+    files = files.distinct()
     tag(files).write.mode("append").partitionBy("load_id").parquet(wh.path("ledger"))
     control = spark.createDataFrame(
         [(t, new_marks[t]) for t in MARK_TABLES], "table_name string, last_update_dt timestamp_ntz")
@@ -247,7 +273,7 @@ def report_inputs(wh: Warehouse) -> fraud.ReportInputs:
     if blacklist is None:
         blacklist = spark.createDataFrame([], "passport_num string, entry_dt timestamp_ntz")
     return fraud.ReportInputs(
-        fact=wh.fact("transactions"), terminals=wh.history(TERMINALS.name),
+        fact=wh.latest_day(), terminals=wh.history(TERMINALS.name),
         cards=_current(wh, "cards"), accounts=_current(wh, "accounts"),
         clients=_current(wh, "clients"), blacklist=blacklist)
 
@@ -270,7 +296,8 @@ def append_report(spark: SparkSession, warehouse: str, run_ts: dt.datetime) -> D
     """Append the latest-day report rows later than the report mark, then advance the mark.
 
     The mark is the latest event in the mart, so a crash between the append and the mark write
-    cannot make a rerun append the same rows again. Returns the rows appended.
+    cannot make a rerun append the same rows again. Returns the rows appended; a warehouse without a
+    load gives none.
     """
     wh = Warehouse(spark, warehouse)
     mart = wh.mart()
@@ -278,6 +305,8 @@ def append_report(spark: SparkSession, warehouse: str, run_ts: dt.datetime) -> D
     if mart is not None:
         mart_max = _max_ts(mart, "event_dt")
         mark = max(mark, mart_max) if mart_max else mark
+    if wh.fact("transactions") is None or not wh.committed():
+        return spark.createDataFrame([], REPORT_SCHEMA)
     rows = fraud.fraud_report(report_inputs(wh), run_ts=run_ts).where(F.col("event_dt") > ts_lit(mark))
     rows.withColumn("event_day", F.to_date("event_dt")).write.mode("append") \
         .partitionBy("event_day").parquet(wh.path("mart", REPORT_TABLE))

@@ -22,7 +22,7 @@ from bankwatch.schemas import TRANSACTION_FILE_COLUMNS, TRANSACTION_FILE_SCHEMA
 def csv_options(reader):
     """The options every transaction file is read with, batch or stream."""
     return (reader.schema(TRANSACTION_FILE_SCHEMA)
-            .option("sep", ";").option("header", "true").option("enforceSchema", "true")
+            .option("sep", ";").option("header", "true").option("enforceSchema", "true").option("quote", "")
             .option("mode", "PERMISSIVE").option("pathGlobFilter", "*.txt"))
 
 

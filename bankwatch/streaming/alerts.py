@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankwatch.operators import parsing
 from bankwatch.plans import feeds
 from bankwatch.plans.fraud import ReportInputs, fraud_events
-from bankwatch.streaming.ingest import _append, _read, _start, ingest_transaction_batch, transaction_stream
+from bankwatch.streaming.ingest import ANY_AGE, _append, _read, _start, ingest_transaction_batch, transaction_stream
 
 ALERT_COLUMNS = ("trans_id", "event_type", "event_dt", "card_num", "passport_num", "fio", "phone")
 
@@ -47,7 +47,7 @@ def evaluate_days(reference: ReportInputs, fact: DataFrame, days: list) -> DataF
 
 def start_fraud_alerts(spark: SparkSession, folder: str, store: str, checkpoint: str,
                        reference: ReportInputs, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, max_file_age: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, max_file_age: str = ANY_AGE) -> StreamingQuery:
     """Stream transaction files and keep the alerts of every affected day current.
 
     ``reference`` holds the other warehouse tables (terminal history, cards, accounts, clients,

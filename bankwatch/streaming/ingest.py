@@ -19,23 +19,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from bankwatch.operators import parsing
 from bankwatch.operators.dedup import first_per_key
 from bankwatch.plans import feeds
 from bankwatch.schemas import BLACKLIST_FILE_COLUMNS, TERMINAL_FILE_COLUMNS
 from bankwatch.sources.delimited import csv_options, number_lines, with_file_position
+from bankwatch.sources.tables import read_if_there
 from bankwatch.sources.workbooks import read_workbooks_from
 
+# The file source skips files older than this against the newest one; by default none are.
+ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_there(spark, path)
 
 
 def _append(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,24 +50,22 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _limits(reader, max_files_per_trigger: int | None, max_file_age: str | None):
+def _limits(reader, max_files_per_trigger: int | None, max_file_age: str):
     # A late file older than ``max_file_age`` (relative to the newest file seen) is skipped by
     # the file source; raise it when files can land long after their neighbours.
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader
+    return reader.option("maxFileAge", max_file_age)
 
 
 def transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                       max_file_age: str | None = None) -> DataFrame:
+                       max_file_age: str = ANY_AGE) -> DataFrame:
     reader = _limits(csv_options(spark.readStream), max_files_per_trigger, max_file_age)
     return with_file_position(reader.csv(folder))
 
 
 def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                    max_file_age: str | None = None) -> DataFrame:
+                    max_file_age: str = ANY_AGE) -> DataFrame:
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.xlsx"))
     return _limits(reader, max_files_per_trigger, max_file_age).load(folder)
@@ -92,7 +89,7 @@ def ingest_transaction_batch(batch: DataFrame, batch_id: int, store: str) -> Dat
 
 def start_transaction_ingest(spark: SparkSession, folder: str, store: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True, max_file_age: str | None = None) -> StreamingQuery:
+                             available_now: bool = True, max_file_age: str = ANY_AGE) -> StreamingQuery:
     """Stream transaction files from ``folder`` into the delivery log under ``store``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_transaction_batch(batch, batch_id, store).unpersist()
@@ -118,7 +115,7 @@ def streamed_transaction_rejects(spark: SparkSession, store: str) -> DataFrame:
 
 def start_blacklist_ingest(spark: SparkSession, folder: str, store: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True, max_file_age: str | None = None) -> StreamingQuery:
+                           available_now: bool = True, max_file_age: str = ANY_AGE) -> StreamingQuery:
     """Stream blacklist workbooks from ``folder`` into the listing log under ``store``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = read_workbooks_from(batch, BLACKLIST_FILE_COLUMNS)
@@ -149,7 +146,7 @@ def streamed_blacklist_rejects(spark: SparkSession, store: str) -> DataFrame:
 
 def start_terminal_staging(spark: SparkSession, folder: str, store: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True, max_file_age: str | None = None) -> StreamingQuery:
+                           available_now: bool = True, max_file_age: str = ANY_AGE) -> StreamingQuery:
     """Stream terminal workbooks into the staging log; the history step applies them by date."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append(read_workbooks_from(batch, TERMINAL_FILE_COLUMNS), f"{store}/terminal_rows", batch_id)

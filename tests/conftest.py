@@ -9,10 +9,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from bankwatch.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="bankwatch-tests", shuffle_partitions=8,

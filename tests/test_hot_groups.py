@@ -7,8 +7,7 @@ import pytest
 from bankwatch.operators import fraud as rules
 from bankwatch.operators import sequences
 from bankwatch.plans import fraud
-from compare import diff, duck
-from conftest import data_root
+from compare import data_root, diff, duck
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

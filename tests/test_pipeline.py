@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from bankwatch.functions import file_date
 from bankwatch.plans import dimensions, feeds, pipeline, terminals
-from compare import norm
-from conftest import data_root
+from compare import data_root, norm
 
 
 def rows(df):

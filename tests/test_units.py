@@ -22,7 +22,7 @@ from bankwatch.operators.history import apply_changes, history_violations
 from bankwatch.plans import fraud as fraud_plans
 from bankwatch.schemas import OPEN_END
 from bankwatch.sources import landing
-from conftest import data_root
+from compare import data_root
 
 D = dt.datetime
 
