@@ -92,10 +92,11 @@ def calibrated_threshold(scores: DataFrame) -> float | None:
     accepted, rejected = sum(r.a for r in counts), sum(r.b for r in counts)
     if not accepted or not rejected:
         return None
-    best, below_a, below_b = (1.0, counts[0].step), 0, 0
+    best, below_a, below_b, before = (2.0, 0.0), 0, 0, counts[0].step
     for row in counts:
-        best = min(best, (below_a / accepted + 1 - below_b / rejected, row.step))
-        below_a, below_b = below_a + row.a, below_b + row.b
+        # Any score between this step and the one before separates alike; the middle is safest.
+        best = min(best, (below_a / accepted + 1 - below_b / rejected, (before + row.step) / 2))
+        below_a, below_b, before = below_a + row.a, below_b + row.b, row.step + 1
     return best[1] * STEP
 
 

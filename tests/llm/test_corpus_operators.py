@@ -132,11 +132,11 @@ def test_language_model_base_scores_and_normalization(spark):
 def test_personal_data_patterns_and_model(spark):
     text = "Mail a.b@x.example.com or call +1 (555) 010-9999. Card 4111 1111 1111 1111, host 10.0.0.300 10.0.0.30. ü password=3da3a2ce706927ddf6 end"
     rows = by_id(personal_data.find_personal_data(table(spark, [text, *ODD, "@" * 500 + "1" * 5000])))
-    kinds = [s.split(":") for s in rows[0].spans.split(",")]
-    found = [(k, text[int(a):int(b)]) for k, a, b in kinds]
+    found = {(k, text[int(a):int(b)]) for k, a, b in (s.split(":") for s in rows[0].spans.split(","))}
     base = [("email", "a.b@x.example.com"), ("phone", "+1 (555) 010-9999"), ("card", "4111 1111 1111 1111"), ("ip", "10.0.0.30")]
-    assert found[:4] == base and ("secret", "password=3da3a2ce706927ddf6") in found
-    digest = ",".join(":".join(k) for k in kinds if k[0] != "secret")
+    assert found >= {*base, ("secret", "password=3da3a2ce706927ddf6")}
+    places = [(k, text.rindex(v), text.rindex(v) + len(v)) for k, v in base[:3]] + [("ip", text.rindex("10."), text.rindex("10.") + 9)]
+    digest = ",".join(f"{k}:{a}:{b}" for k, a, b in places)
     assert rows[0].base_sha256 == hashlib.sha256(digest.encode()).hexdigest()
     assert all(rows[i].spans == "" for i in range(1, len(ODD) + 1))
     cleaned = by_id(personal_data.redact(table(spark, [text, None])))
