@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from bankwatch.llm.texts import documents, per_text, saved
 
@@ -22,6 +24,14 @@ from bankwatch.llm.texts import documents, per_text, saved
 GROUP_PIECES = 200_000
 # A worker forgets its known words beyond this many, which bounds its memory.
 KNOWN_WORDS = 2_000_000
+# Letters whose lower case and composed form need no tokenizer, and marks that may follow a word (no apostrophe).
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+_MARKED_WORD = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]+)")
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder(dict):
@@ -35,15 +45,21 @@ class WordEncoder(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.merged = self.tokenizer.model.tokenize
+        # How the vocabulary writes the bytes of a letter beyond ASCII.
+        written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: written(chr(code))[0][0] for code in range(0xC0, 0x100)}
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        if stem != word and stem and stem[-1].isalnum():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word.isascii() and word != word.lower():
-            ids = self[word.lower()]
+        if _WORD.fullmatch(word):
+            # A word of plain letters is one unit for the merges; normalizing and splitting it cost more than they do.
+            lower = word.lower()
+            written = word if word.isascii() else word.translate(self.letters)
+            ids = self[lower] if lower != word else _as_bytes([t.id for t in self.merged(written)])
+        elif marked := _MARKED_WORD.fullmatch(word):
+            ids = self[marked[1]] + self[marked[2]]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
