@@ -77,25 +77,27 @@ def enrich_all_versions(fact: DataFrame, profiles: DataFrame, terminals: DataFra
 
 def orphan_reasons(fact: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
                    terminals: DataFrame) -> DataFrame:
-    """Operations that enrichment drops, with the first missing link as ``reason``."""
-    chosen = chosen_cards(cards).select("card_key", F.col("account").alias("_account"))
-    acc = accounts.select(F.col("account").alias("_acc"), F.col("client").alias("_client"))
-    cli = clients.select(F.col("client_id").alias("_cid"))
-    known = terminals.select(F.col("terminal_id").alias("_known")).distinct()
-    live = terminals.where(F.col("deleted_flg") == "N").select(
-        F.col("terminal_id").alias("_tid"), F.col("effective_from").alias("_from"),
-        F.col("effective_to").alias("_to"))
-    j = fact.join(chosen, fact["card_num"] == chosen["card_key"], "left")
-    j = j.join(acc, j["_account"] == acc["_acc"], "left")
-    j = j.join(cli, j["_client"] == cli["_cid"], "left")
+    """Operations that enrichment drops, with the first missing link as ``reason``.
+
+    Cards are followed to their client, and terminals reduced to one row with their live intervals,
+    before the fact is joined, so each operation takes part in one join by card and one by terminal.
+    """
+    acc = accounts.select("account", "client")
+    cli = clients.select(F.col("client_id").alias("client"), F.lit(True).alias("_has_client"))
+    cards_to_clients = (
+        chosen_cards(cards).select("card_key", "account")
+        .join(acc.withColumn("_has_account", F.lit(True)), "account", "left").join(cli, "client", "left")
+        .select("card_key", F.when(F.col("_has_account").isNull(), "unknown_account")
+                .when(F.col("_has_client").isNull(), "unknown_client").alias("_broken")))
+    live = F.when(F.col("deleted_flg") == "N", F.struct("effective_from", "effective_to"))
+    known = terminals.groupBy(F.col("terminal_id").alias("_known")).agg(F.collect_list(live).alias("_live"))
+    j = fact.join(cards_to_clients, fact["card_num"] == cards_to_clients["card_key"], "left")
     j = j.join(known, j["terminal"] == known["_known"], "left")
-    # History versions do not overlap, so at most one live version covers an operation.
-    j = j.join(live, (j["terminal"] == live["_tid"]) & (live["_from"] <= j["trans_date"])
-               & (j["trans_date"] <= live["_to"]), "left")
+    covered = F.exists("_live", lambda v: (v["effective_from"] <= F.col("trans_date"))
+                       & (F.col("trans_date") <= v["effective_to"]))
     reason = (F.when(F.col("card_key").isNull(), "unknown_card")
-              .when(F.col("_acc").isNull(), "unknown_account")
-              .when(F.col("_cid").isNull(), "unknown_client")
+              .when(F.col("_broken").isNotNull(), F.col("_broken"))
               .when(F.col("_known").isNull(), "unknown_terminal")
-              .when(F.col("_tid").isNull(), "terminal_not_live"))
+              .when(~F.coalesce(covered, F.lit(False)), "terminal_not_live"))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("trans_id", "trans_date", "card_num", "terminal", "reason"))

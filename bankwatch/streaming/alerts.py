@@ -23,6 +23,8 @@ from bankwatch.plans.fraud import ReportInputs, fraud_events
 from bankwatch.streaming.ingest import ANY_AGE, _append, _read, _start, ingest_transaction_batch, transaction_stream
 
 ALERT_COLUMNS = ("trans_id", "event_type", "event_dt", "card_num", "passport_num", "fio", "phone")
+ALERT_SCHEMA = ("day date, trans_id string, event_type string, event_dt timestamp_ntz, card_num string, "
+                "passport_num string, fio string, phone string")
 
 
 def touched_days(valid: DataFrame, store: str, batch_id: int) -> list:
@@ -69,14 +71,12 @@ def start_fraud_alerts(spark: SparkSession, folder: str, store: str, checkpoint:
                   available_now)
 
 
-def current_alerts(spark: SparkSession, store: str) -> DataFrame | None:
-    """Per day, the alerts of the latest evaluation of that day."""
+def current_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """Per day, the alerts of the latest evaluation of that day; an empty table while there are none."""
     alerts = _read(spark, f"{store}/alerts")
     days = _read(spark, f"{store}/alert_days")
-    if days is None:
-        return None
+    if days is None or alerts is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
     latest = days.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    if alerts is None:
-        return None
     return alerts.join(latest, ["day", "batch_id"], "inner").drop("batch_id").dropDuplicates(
         ["trans_id", "event_type"])
