@@ -27,6 +27,8 @@ SMOOTHING = 20.0
 TRIGRAM_WEIGHT = 0.3
 # A text is in no known language if its trigrams are this much less likely, each, than in training.
 SLACK = 3.5
+# Host shares go to every task if there are at most this many hosts, else the texts' scores are shuffled to them.
+BROADCAST_HOSTS = 500_000
 
 
 def trigram_slots(text: str) -> np.ndarray:
@@ -101,13 +103,14 @@ def identify(docs: DataFrame, model: TrigramModel, id_column: str = "doc_id", te
 
     counts = [F.count_if(F.col("text_language") == name).cast("double").alias(f"n{i}") for i, name in enumerate(languages)]
     hosts = scored.groupBy("host").agg(*counts) if counts else scored.select("host").distinct()
+    hosts = saved(hosts)
     whole = hosts.agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))]).first() if counts else []
     total = sum(n or 0.0 for n in whole)
     shares = [((n or 0.0) + 1) / (total + len(languages)) for n in whole]
     in_host = sum((F.col(f"n{i}") for i in range(len(languages))), F.lit(SMOOTHING))
     priors = hosts.select("host", *[F.log((F.col(f"n{i}") + SMOOTHING * s) / in_host).alias(f"p{i}") for i, s in enumerate(shares)])
 
-    joined = scored.join(priors, "host")
+    joined = scored.join(F.broadcast(priors) if hosts.count() <= BROADCAST_HOSTS else priors, "host")
     posterior = F.array(*[TRIGRAM_WEIGHT * F.get("scores", F.lit(i)) + F.col(f"p{i}") + _trusted(F.col("declared"), name, languages, DECLARED_TRUST)
                           + _trusted(F.col("named"), name, languages, ADDRESS_TRUST) for i, name in enumerate(languages)]).cast("array<double>")
     joined = joined.withColumn("posterior", posterior).withColumn("top", F.array_max("posterior"))
