@@ -70,11 +70,16 @@ def clients_history(spark: SparkSession, root: str) -> DataFrame:
 SNAPSHOT_TABLES = {"cards": "card_snapshots", "accounts": "account_snapshots", "clients": "client_snapshots"}
 
 
+def history_over_loads(spark: SparkSession, root: str, spec: DimensionSpec) -> DataFrame:
+    """The history of one source table over its successive states."""
+    return source_history(read_table(spark, root, SNAPSHOT_TABLES[spec.name]), spec)
+
+
 def source_histories(spark: SparkSession, root: str) -> DataFrame:
     """The histories of cards, accounts and clients over successive source states, in one table."""
     parts = []
     for spec in SOURCE_DIMENSIONS:
-        history = source_history(read_table(spark, root, SNAPSHOT_TABLES[spec.name]), spec)
+        history = history_over_loads(spark, root, spec)
         own_key = F.col(spec.keys[0]).alias("source_key")
         columns = [F.col(c) for c in spec.tracked] + [F.col(c) for c in ("effective_from", "effective_to", "deleted_flg")]
         parts.append(history.select(F.lit(spec.name).alias("table_name"), own_key, *columns))

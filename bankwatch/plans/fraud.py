@@ -55,7 +55,7 @@ def latest_day_of(fact: DataFrame) -> DataFrame:
 
 
 def on_days(fact: DataFrame, days) -> DataFrame:
-    """Operations of the latest day ('latest'), of every day ('all') or of one date.
+    """Operations of the latest day ('latest'), of every day ('all'), of one date or of a (first, last) pair.
 
     The day is chosen on the whole fact, before enrichment drops anything.
     """
@@ -65,7 +65,8 @@ def on_days(fact: DataFrame, days) -> DataFrame:
     if days == "latest":
         latest = fact.select(F.max(F.to_date("trans_date"))).scalar()
         return fact.where(day == latest)
-    return fact.where(day == date_lit(days))
+    first, last = days if isinstance(days, tuple) else (days, days)
+    return fact.where(day.between(date_lit(first), date_lit(last)))
 
 
 def enriched(inputs: ReportInputs, days="all", versions: str = "as_of") -> DataFrame:

@@ -10,7 +10,8 @@ Layout under the warehouse folder (every table is Parquet):
     rejects/<feed>/load_id=...          quarantined rows with their reason
     ledger/load_id=...                  the files a load consumed
     control/load_id=...                 per-table watermarks; written last, it commits the load
-    mart/rep_fraud/event_day=...        the cumulative fraud report
+    mart/rep_fraud/event_day=...        the cumulative fraud report, each row with the run that wrote it
+    mart_backfills/                     the days a backfill replaced; written last, it commits the backfill
     control_report/run_id=...           the report watermark, written after the append
 
 A load is visible only once its control rows exist. Readers of histories, rejects and the ledger
@@ -29,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankwatch.functions import change_time, file_date, seconds_between, ts_lit
+from bankwatch.functions import change_time, date_lit, file_date, seconds_between, ts_lit
 from bankwatch.operators import enrich, parsing
 from bankwatch.operators import fraud as rules
 from bankwatch.operators.history import apply_changes
@@ -49,6 +50,8 @@ from bankwatch.sources.tables import (
 
 MARK_TABLES = ("terminals", "cards", "accounts", "clients")
 REPORT_TABLE = "rep_fraud"
+# The first and last day that the backfill job evaluates again.
+BACKFILL_DAYS = (dt.date(2026, 3, 1), dt.date(2026, 3, 10))
 REPORT_SCHEMA = ("event_dt timestamp_ntz, passport_num string, fio string, phone string, event_type string, "
                  "report_dt timestamp_ntz")
 
@@ -141,6 +144,10 @@ class Warehouse:
         df = self._read("facts", name)
         return None if df is None else df.drop("day")
 
+    def days(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The transactions of a range of days; only their partitions are read."""
+        return self._read("facts", "transactions").where(F.col("day").between(date_lit(first), date_lit(last))).drop("day")
+
     def latest_day(self) -> DataFrame | None:
         """The transactions of the latest day; only that day's partition is read."""
         df = self._read("facts", "transactions")
@@ -156,8 +163,17 @@ class Warehouse:
         return self._committed_rows("rejects", feed)
 
     def mart(self) -> DataFrame | None:
+        """The report: a committed backfill hides what earlier runs wrote for its days."""
         df = self._read("mart", REPORT_TABLE)
-        return None if df is None else df.drop("event_day")
+        if df is None:
+            return None
+        backfills = self._read("mart_backfills")
+        done = [] if backfills is None else backfills.collect()  # one row per backfill
+        shown = ~F.col("backfill") | F.col("run_id").isin([b["run_id"] for b in done])
+        for b in done:
+            days = F.col("event_day").between(date_lit(b["first_day"]), date_lit(b["last_day"]))
+            shown = shown & ~(days & (F.col("run_id") < b["run_id"]))
+        return df.where(shown).drop("event_day", "run_id", "backfill")
 
     def report_mark(self) -> dt.datetime:
         df = self._read("control_report")
@@ -167,6 +183,10 @@ class Warehouse:
         return row[0] or WATERMARK_START
 
 
+def _new_run_id() -> str:
+    return f"{dt.datetime.now():%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _new_load_id(wh: Warehouse) -> str:
     seq = len(wh.committed()) + 1
     return f"{seq:08d}-{uuid.uuid4().hex[:8]}"
@@ -267,13 +287,14 @@ def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources:
         .select("table_name", "last_update_dt")
 
 
-def report_inputs(wh: Warehouse) -> fraud.ReportInputs:
+def report_inputs(wh: Warehouse, days: tuple[dt.date, dt.date] | None = None) -> fraud.ReportInputs:
+    """What the report reads: the transactions of the latest day or of a range of days, and the rest whole."""
     spark = wh.spark
     blacklist = wh.fact("passport_blacklist")
     if blacklist is None:
         blacklist = spark.createDataFrame([], "passport_num string, entry_dt timestamp_ntz")
     return fraud.ReportInputs(
-        fact=wh.latest_day(), terminals=wh.history(TERMINALS.name),
+        fact=wh.days(*days) if days else wh.latest_day(), terminals=wh.history(TERMINALS.name),
         cards=_current(wh, "cards"), accounts=_current(wh, "accounts"),
         clients=_current(wh, "clients"), blacklist=blacklist)
 
@@ -292,6 +313,29 @@ def _current(wh: Warehouse, name: str) -> DataFrame:
     return live
 
 
+def _write_mart(wh: Warehouse, rows: DataFrame, run_id: str, backfill: bool = False):
+    columns = {"event_day": F.to_date("event_dt"), "run_id": F.lit(run_id), "backfill": F.lit(backfill)}
+    rows.withColumns(columns).write.mode("append").partitionBy("event_day").parquet(wh.path("mart", REPORT_TABLE))
+
+
+def replace_days(wh: Warehouse, rows: DataFrame, first: dt.date, last: dt.date):
+    """Let ``rows`` stand for the days from ``first`` to ``last`` in the mart; other days stay as they are.
+
+    Old rows are hidden, not deleted, so a backfill that fails half-way changes nothing.
+    """
+    run_id = _new_run_id()
+    _write_mart(wh, rows, run_id, backfill=True)
+    wh.spark.createDataFrame([(run_id, first, last)], "run_id string, first_day date, last_day date") \
+        .write.mode("append").parquet(wh.path("mart_backfills"))
+
+
+def backfill_report(spark: SparkSession, warehouse: str, first: dt.date, last: dt.date, run_ts: dt.datetime):
+    """Evaluate a range of past days again, late operations included, and replace them in the mart."""
+    wh = Warehouse(spark, warehouse)
+    if wh.fact("transactions") is not None and wh.committed():
+        replace_days(wh, fraud.fraud_report(report_inputs(wh, (first, last)), run_ts, days="all"), first, last)
+
+
 def append_report(spark: SparkSession, warehouse: str, run_ts: dt.datetime) -> DataFrame:
     """Append the latest-day report rows later than the report mark, then advance the mark.
 
@@ -308,11 +352,10 @@ def append_report(spark: SparkSession, warehouse: str, run_ts: dt.datetime) -> D
     if wh.fact("transactions") is None or not wh.committed():
         return spark.createDataFrame([], REPORT_SCHEMA)
     rows = fraud.fraud_report(report_inputs(wh), run_ts=run_ts).where(F.col("event_dt") > ts_lit(mark))
-    rows.withColumn("event_day", F.to_date("event_dt")).write.mode("append") \
-        .partitionBy("event_day").parquet(wh.path("mart", REPORT_TABLE))
+    run_id = _new_run_id()
+    _write_mart(wh, rows, run_id)
     new_mark = _max_ts(Warehouse(spark, warehouse).mart(), "event_dt")
     new_mark = max(mark, new_mark) if new_mark else mark
-    run_id = f"{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(REPORT_TABLE, new_mark, run_id)],
                           "table_name string, last_update_dt timestamp_ntz, run_id string") \
         .write.mode("append").partitionBy("run_id").parquet(wh.path("control_report"))
@@ -449,6 +492,16 @@ def incremental_report(spark: SparkSession, root: str) -> DataFrame:
     return report_replay(spark, root)
 
 
+def backfill_fraud_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The mart of the daily reports after a backfill of ``BACKFILL_DAYS``, in a new warehouse."""
+    wh = Warehouse(spark, scratch_path(spark, "bankwatch-warehouse", uuid.uuid4().hex))
+    _write_mart(wh, incremental_report(spark, root), _new_run_id())
+    again = fraud.fraud_report(fraud.inputs_from_tables(spark, root), fraud.REPORT_RUN_TS, days=BACKFILL_DAYS)
+    replace_days(wh, again, *BACKFILL_DAYS)
+    mart = wh.mart()
+    return spark.createDataFrame([], REPORT_SCHEMA) if mart is None else mart
+
+
 def report_watermark(spark: SparkSession, root: str) -> DataFrame:
     """The report watermark after the last daily report: the latest event in the mart."""
     rows = report_replay(spark, root)
@@ -586,3 +639,9 @@ tagged AS (SELECT event_dt, passport_num, fio, phone, event_type, 1 AS d FROM ba
            UNION ALL SELECT event_dt, passport_num, fio, phone, event_type, -1 FROM daily)
 SELECT event_dt, passport_num, fio, phone, event_type, sum(d) AS missed
 FROM tagged GROUP BY ALL HAVING sum(d) > 0"""
+
+BACKFILL_FRAUD_MART_SQL = f"""SELECT * FROM ({INCREMENTAL_REPORT_SQL})
+WHERE CAST(event_dt AS DATE) NOT BETWEEN DATE '2026-03-01' AND DATE '2026-03-10'
+UNION ALL
+SELECT * REPLACE (TIMESTAMP '2026-03-17 10:05:00' AS report_dt) FROM ({fraud.FRAUD_REPORT_ALL_DAYS_SQL})
+WHERE CAST(event_dt AS DATE) BETWEEN DATE '2026-03-01' AND DATE '2026-03-10'"""
