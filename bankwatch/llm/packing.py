@@ -23,7 +23,7 @@ from bankwatch.llm.texts import documents, per_text, saved
 # Pieces are packed in independent groups of about this many; a group leaves a few open sequences.
 GROUP_PIECES = 200_000
 # A worker forgets its known words beyond this many, which bounds its memory.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 250_000
 # Letters whose lower case and composed form need no tokenizer, and marks that may follow a word (no apostrophe).
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WORD = re.compile(f"[{_LETTERS}]+")
