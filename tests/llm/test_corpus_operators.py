@@ -206,6 +206,16 @@ def test_leaks_with_changed_values_are_found_and_mixed_up_ones_are_not(spark):
     assert rows == {(0, 7): 0, (1, 7): 2}
 
 
+def test_copies_of_items_with_little_wording_are_found(spark):
+    items = ["What is the capital of France?", "Compute 12 + 7 - 3 + 45 - 6 + 18", "Why?", "no no no",
+             "Please add up all of these numbers for me now: " + ", ".join(str(n) for n in range(100, 140))]
+    texts = [f"{prose(i, 30)}, {item} {prose(i + 9, 30)}" for i, item in enumerate(items)]
+    near = ["What is the capital of Spain? France", "Compute 12 + 7 - 3 + 45 - 6 + 19", "no no", items[4].replace("100", "99").replace("now", "soon")]
+    benchmark = spark.createDataFrame([*enumerate(items), (0, "Another text of the item"), (5, "?"), (6, None)], "item_id int, text string")
+    rows = {(r.doc_id, r.item_id): (r.share, r.changed) for r in benchmark_leaks.find_leaks(table(spark, texts + near + ODD), benchmark).collect()}
+    assert rows == {(i, i): (1.0, 0) for i in range(len(items))}
+
+
 def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     columns = "operation string, source string, lang string, tokenizer string, n_tokens bigint, n_tokens_before bigint"
     first = spark.createDataFrame([("insert", "s", "en", "v1", 10, None), ("insert", "s", "en", "v1", 5, None), ("insert", None, "en", "v1", 3, None)], columns)
