@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from bankwatch.llm.texts import documents, per_text, saved
 
-# At most this many texts with a declared language train the trigram model, drawn by a hash of their id.
-TRAINING_ROWS = 3000
-# A language needs this many of them.
+# About this many texts of each declared language train the trigram model, drawn by a hash; all if there are fewer.
+TRAINING_TEXTS = 3000
+# A language needs this many texts for a model.
 LEAST_TEXTS = 10
 SLOTS = 1 << 16
 # How often the declaration and the address are taken to tell the truth.
@@ -62,11 +62,13 @@ class TrigramModel:
 
 
 def train_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", declared_column: str = "lang") -> TrigramModel:
-    """Count trigrams per declared language in a bounded sample of texts."""
-    declared = docs.select(F.col(id_column).alias("id"), F.col(declared_column).alias("lang")).where("id IS NOT NULL AND lang IS NOT NULL")
-    drawn = declared.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL").join(F.broadcast(drawn), "id")
-    rows = texts.groupBy("lang").applyInPandas(_count_slots, "lang string, texts bigint, counts binary").where(F.col("texts") >= LEAST_TEXTS)
+    """Count trigrams in a bounded sample of each declared language's texts, however rare the language is."""
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(declared_column).alias("lang"))
+    texts = texts.where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
+    counts = texts.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    drawn = texts.join(F.broadcast(counts), "lang").where(part * F.col("n") < TRAINING_TEXTS)
+    rows = drawn.groupBy("lang").applyInPandas(_count_slots, "lang string, texts bigint, counts binary")
     found = sorted(rows.collect(), key=lambda r: r.lang)  # one row per language
     return TrigramModel([r.lang for r in found], np.array([np.frombuffer(r.counts, dtype=np.int64) for r in found]).reshape(-1, SLOTS))
 
@@ -88,8 +90,10 @@ def identify(docs: DataFrame, model: TrigramModel, id_column: str = "doc_id", te
              declared: Column | None = None, address: Column | None = None, host: Column | None = None) -> DataFrame:
     """``language``, its posterior ``confidence``, ``text_language`` (by the text alone) and ``kept`` for every row.
 
-    Rejected (``kept`` false) are texts without letters and those unlike every known language. Missing
-    evidence says nothing; NULL hosts share one group. A tie goes to the first language by name.
+    Rejected (``kept`` false) are texts without letters and those unlike every known language. If such a
+    text declares a language that the model does not know, nothing speaks against it: the text is kept
+    and has that language. A model without languages rejects no text with letters. Missing evidence says
+    nothing; NULL hosts share one group. A tie goes to the first language by name.
     """
     nothing = F.lit(None).cast("string")
     languages = model.languages
@@ -116,10 +120,14 @@ def identify(docs: DataFrame, model: TrigramModel, id_column: str = "doc_id", te
     joined = joined.withColumn("posterior", posterior).withColumn("top", F.array_max("posterior"))
     place = F.array_position("posterior", F.col("top")).cast("int") - 1
     usual = F.get(F.array(*map(F.lit, model.usual)).cast("array<double>"), place)
-    like = F.get("scores", place) / F.col("trigrams") >= usual - SLACK
+    like = F.get("scores", place) >= (usual - SLACK) * F.col("trigrams")
+    unknown = F.when(~F.col("declared").isin(languages), F.col("declared"))
+    as_declared = (F.col("trigrams") > 0) & ~F.coalesce(like, F.lit(False)) & unknown.isNotNull()
     weight = F.aggregate("posterior", F.lit(0.0), lambda sum_, p: sum_ + F.exp(p - F.col("top")))
-    return joined.select(F.col("id").alias(id_column), F.get(names, place).alias("language"), (1 / weight).alias("confidence"),
-                         "text_language", F.coalesce((F.col("trigrams") > 0) & like, F.lit(False)).alias("kept"))
+    kept = (F.col("trigrams") > 0) & (like | as_declared if languages else F.lit(True))
+    return joined.select(F.col("id").alias(id_column), F.when(as_declared, unknown).otherwise(F.get(names, place)).alias("language"),
+                         F.when(as_declared, DECLARED_TRUST).otherwise(1 / F.nullif(weight, F.lit(0.0))).alias("confidence"),
+                         "text_language", F.coalesce(kept, F.lit(False)).alias("kept"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

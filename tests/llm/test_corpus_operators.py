@@ -237,6 +237,21 @@ def test_languages_on_held_out_texts(spark):
     assert len(got) == 60 + len(ODD) and not got[60].kept
 
 
+def test_texts_in_rare_languages_are_named_and_kept(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 40)
+    parts = {"en": ["the", "and", "with", "thing"], "el": ["και", "την", "στο", "μεν"], "ka": ["და", "რომ", "იყო", "ეს"]}
+    rng = random.Random(5)
+    langs = ["en"] * 6000 + ["el"] * 12 + ["ka"] * 3
+    rows = [(i, " ".join(rng.choice(parts[lang]) + rng.choice(parts[lang]) for _ in range(30)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_id.train_model(docs)
+    assert model.languages == ["el", "en"]
+    few = docs.where("doc_id >= 5990")
+    for known in (model, language_id.train_model(few.where("lang = 'ka'"))):
+        got = by_id(language_id.identify(few, known, declared=F.col("lang")))
+        assert all(got[i].language == langs[i] and got[i].kept for i in range(5990, len(langs)))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [])
     model = language_id.train_model(docs)
