@@ -64,8 +64,10 @@ def _block_rows(block: int, ranges: int, ids: list, training: list, texts: list[
         for r in range(ranges):
             a, b = cuts[r], cuts[r + 1]
             yield r, block, part, keys[a:b].tobytes(), _packed(counts[a:b].astype(np.uint32))
-    yield block % ranges, block, 0, _packed(place.astype(np.uint32)), _packed(lengths.astype(np.int64))
-    yield block % ranges, block, -1, np.array(ids, dtype=np.int64).tobytes(), np.array(training, dtype=bool).tobytes()
+    # Block numbers of different tasks agree in their last bits, so the texts are dealt by a hash.
+    own = int(_range_of(mix(np.array([block], dtype=np.uint64)), ranges)[0])
+    yield own, block, 0, _packed(place.astype(np.uint32)), _packed(lengths.astype(np.int64))
+    yield own, block, -1, np.array(ids, dtype=np.int64).tobytes(), np.array(training, dtype=bool).tobytes()
 
 
 def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -129,6 +129,13 @@ def test_language_model_base_scores_and_normalization(spark):
     assert sum(after(None, w) for w in counts) + after(None, "never seen") == pytest.approx(1)
 
 
+def test_texts_of_many_tasks_are_dealt_to_all_places():
+    text = np.array([language_model.END])
+    rows = [row for task in range(400) for row in language_model._block_rows(task << 24, 8, [1], [True], [text])]
+    places = Counter(place for place, _, part, *_ in rows if part == 0)
+    assert len(places) == 8 and max(places.values()) < 100
+
+
 def test_personal_data_patterns_and_model(spark):
     text = "Mail a.b@x.example.com or call +1 (555) 010-9999. Card 4111 1111 1111 1111, host 10.0.0.300 10.0.0.30. ü password=3da3a2ce706927ddf6 end"
     rows = by_id(personal_data.find_personal_data(table(spark, [text, *ODD, "@" * 500 + "1" * 5000])))
