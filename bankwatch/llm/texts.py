@@ -88,15 +88,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(text: str, lower: bool = True) -> np.ndarray:
     """A 64-bit hash of each word; words are what ASCII white space separates, A-Z lower-cased if asked."""
     data = text.encode("utf-8", "surrogatepass")
-    data = np.frombuffer(data.lower() if lower else data, dtype=np.uint8)
+    return hashed_spans(data.lower() if lower else data, _SPACE)[0]
+
+
+def hashed_spans(text: bytes, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash, the start and the end of each run of bytes for which the table ``gaps`` is false."""
+    data = np.frombuffer(text, dtype=np.uint8)
     gap = np.ones(len(data) + 2, dtype=bool)
-    gap[1:-1] = _SPACE[data]
+    gap[1:-1] = gaps[data]
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _Powers.of(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -108,6 +113,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def parts_by_length(docs: DataFrame, chars: int, text_column: str = "text") -> int:
+    """Into how many parts of about ``chars`` characters the texts divide, at least one."""
+    total = docs.agg(F.sum(F.length(F.col(text_column).cast("string")))).first()[0]
+    return max(1, -(-(total or 0) // chars))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write a table to the folder all executors share and read it back, which cuts its lineage."""
     spark = df.sparkSession
