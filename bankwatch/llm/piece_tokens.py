@@ -25,12 +25,16 @@ from bankwatch.llm.texts import documents, per_text
 # How the vocabulary writes a blank.
 BLANK = "▁"
 # A worker forgets its known words and pairs beyond these many, which bounds its memory.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 KNOWN_PAIRS = 250_000
 # Longer words are encoded each time.
 LONGEST_KNOWN = 64
+# The score of a merge that does not exist.
+NEVER = float("-inf")
 
-_WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
+# Words are encoded one by one: Latin letters, or other characters, with the blanks before them.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏḀ-ỿ"
+_WORD = re.compile(f"{BLANK}*[{_LATIN}]+|{BLANK}*[^{BLANK}{_LATIN}]+|{BLANK}+")
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -62,7 +66,7 @@ class PieceVocabulary(dict):
             raise ValueError(f"{model} needs normalization or pieces that are not supported")
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kinds.NORMAL}
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == kinds.NORMAL}
-        if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
+        if not all(map(_WORD.fullmatch, self.ids)):
             raise ValueError(f"{model} has pieces that span words")
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
         # What each id stands for in a decoded text; control ids stand for nothing.
@@ -74,34 +78,53 @@ class PieceVocabulary(dict):
         self.controls = {i for i, p in enumerate(spec.pieces) if p.type == kinds.CONTROL}
         self.compatible = functools.lru_cache(KNOWN_PAIRS)(self._compatible)
         self.matches = ahocorasick.Automaton()
+        # The merges that make each piece: their scores, and the first and the last part that each leaves.
+        self.steps = {}
         for piece in self.ids:
-            if self.merged(piece) == [piece]:
+            steps = self.merges(piece)
+            if not steps or steps[-1][1] == piece:
                 self.matches.add_word(piece, piece)
+                self.steps[piece] = steps
         self.matches.make_automaton()
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by its merges: the best score first, of equal ones the leftmost."""
-        parts = list(text)
-        while True:
-            scored = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not scored:
-                return parts
-            _, i = min(scored)
+    def merges(self, text: str) -> list[tuple[float, str, str]]:
+        """Merge the parts of a short text, the best score first, of equal ones the leftmost."""
+        parts, steps = list(text), []
+        while scored := [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]:
+            score, i = min(scored)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            steps.append((-score, parts[0], parts[-1]))
+        return steps
 
     def _compatible(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == [left, right]
+        """Whether no merge across the border comes before the merges that make the two pieces, or after them."""
+        ends, begins = self.steps.get(left, ()), self.steps.get(right, ())
+        end, begin, i, j = left[-1], right[0], 0, 0
+        while True:
+            a = ends[i][0] if i < len(ends) else NEVER
+            b = begins[j][0] if j < len(begins) else NEVER
+            across = self.scores.get(end + begin, NEVER)
+            if across > a and across >= b and across != NEVER:
+                return False
+            if a == b == NEVER:
+                return True
+            if a >= b:
+                end, i = ends[i][2], i + 1
+            else:
+                begin, j = begins[j][1], j + 1
 
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word: the last one of each prefix first, then back from the end."""
-        last = list(word)  # a character that no piece ends with stands alone
+        last, compatible = [""] * len(word), self.compatible
         for end, piece in self.matches.iter(word):
-            start = end + 1 - len(piece)
-            if start == 0 or self.compatible(last[start - 1], piece):
-                last[end] = piece
+            if not last[end]:
+                before = end - len(piece)
+                # A character that no piece ends with stands alone.
+                if before < 0 or compatible(last[before] or word[before], piece):
+                    last[end] = piece
         found, end = [], len(word)
         while end:
-            found.append(last[end - 1])
+            found.append(last[end - 1] or word[end - 1])
             end -= len(found[-1])
         return found[::-1]
 
@@ -117,7 +140,7 @@ class PieceVocabulary(dict):
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a text, without ids for its begin and end. No merge crosses from a word to a blank."""
+        """The ids of a text, without ids for its begin and end. No piece, and so no merge, reaches beyond a word."""
         if not text:
             return []
         return list(chain.from_iterable(map(self.__getitem__, _WORD.findall(BLANK + text.replace(" ", BLANK)))))
