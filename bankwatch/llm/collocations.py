@@ -14,15 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankwatch.llm.texts import documents, hashed_spans, mix, parts_by_length, saved, slices
+from bankwatch.llm.texts import documents, hash_range, hashed_spans, lists_by_place, mix, parts_by_length, saved, slices, spelled_out
 
 # An automaton is built from texts of about this many bytes.
 BLOCK_BYTES = 4_000_000
 # A range of prefixes holds the phrases of about this many characters of text.
-RANGE_CHARS = 16_000_000
+RANGE_CHARS = 5_000_000
 
 # Phrases end at these bytes; blanks and tabs only part their words.
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -38,8 +39,7 @@ _PHRASES = "lang string, a bigint, b bigint, c bigint, count bigint, head bigint
 
 def _place(first: np.ndarray, second: np.ndarray | int, places: int) -> np.ndarray:
     """The prefix range of one or two words' hashes."""
-    spread = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(second).view(np.uint64))
-    return ((spread >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
+    return hash_range(mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(second).view(np.uint64)), places)
 
 
 def _summed(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,24 +48,12 @@ def _summed(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
     return found, np.bincount(which, weights, len(found)).astype(np.int64), which, first
 
 
-def _cut(places: int, place: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[dict[str, pa.ListArray], np.ndarray]:
-    """Each column as one list for each place, and each row's number in its list."""
-    order = np.argsort(place, kind="stable")
-    starts = np.searchsorted(place[order], np.arange(places + 1))
-    number = np.empty(len(place), dtype=np.int64)
-    number[order] = np.arange(len(place)) - starts[place[order]]
-    kinds = {name: pa.binary() if values.dtype == object else pa.int64() for name, values in columns.items()}
-    return {name: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values[order], kinds[name]))
-            for name, values in columns.items()}, number
-
-
 def shard_automaton(texts: list[bytes], places: int) -> dict[str, pa.ListArray]:
     """The automaton of some texts, with one list for each range of prefixes in every column."""
     data = b"\n".join(texts).lower()
     hashes, starts, ends = hashed_spans(data, _GAP)
     piece = np.cumsum(_BREAK[np.frombuffer(data, dtype=np.uint8)])[starts]
     words, word_counts, word, at = _summed(hashes.view(np.int64))
-    spelled = np.array([*(data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())), None], dtype=object)[:-1]
     n = max(len(words), 1)
     in_piece = np.flatnonzero(piece[1:] == piece[:-1])
     pairs, pair_counts, state, _ = _summed(word[in_piece] * n + word[in_piece + 1])
@@ -74,9 +62,9 @@ def shard_automaton(texts: list[bytes], places: int) -> dict[str, pa.ListArray]:
 
     first, second, source = words[pairs // n], words[pairs % n], triples // n
     place = _place(first, second, places)
-    word_lists, _ = _cut(places, _place(words, 0, places), {"spelled": spelled, "words": words, "word_counts": word_counts})
-    pair_lists, number = _cut(places, place, {"first": first, "second": second, "pair_counts": pair_counts})
-    triple_lists, _ = _cut(places, place[source], {"state": number[source], "third": words[triples % n], "triple_counts": triple_counts})
+    word_lists, _ = lists_by_place(places, _place(words, 0, places), {"spelled": spelled_out(data, starts[at], ends[at]), "words": words, "word_counts": word_counts})
+    pair_lists, number = lists_by_place(places, place, {"first": first, "second": second, "pair_counts": pair_counts})
+    triple_lists, _ = lists_by_place(places, place[source], {"state": number[source], "third": words[triples % n], "triple_counts": triple_counts})
     return word_lists | pair_lists | triple_lists
 
 
@@ -88,7 +76,8 @@ def _build(places: int):
         def built(lang: str) -> pa.RecordBatch:
             sizes.pop(lang)
             lists = shard_automaton(waiting.pop(lang), places)
-            return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * places), "place": pa.array(range(places), pa.int32()), **lists})
+            cuts = pa.RecordBatch.from_pydict({"lang": pa.array([lang] * places), "place": pa.array(range(places), pa.int32()), **lists})
+            return cuts.filter(pc.or_(*(pc.greater(pc.list_value_length(lists[name]), 0) for name in ("words", "first"))))
 
         for part in slices(batches):
             for lang, text in zip(*(c.to_pylist() for c in part.columns)):

@@ -12,111 +12,110 @@ terms corrects it for the pairs of which at least one source uses the term.
 from __future__ import annotations
 
 import heapq
-import re
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankwatch.llm.texts import documents, parts_by_length, saved, slices
+from bankwatch.llm.texts import documents, hash_range, hashed_spans, lists_by_place, parts_by_length, saved, slices, spelled_out
 
-# A block is spilled once it has this many postings.
-BLOCK_POSTINGS = 500_000
+# A block is spilled once it has texts of this many bytes.
+BLOCK_BYTES = 4_000_000
 # A shard holds the terms of about this many characters of text.
 SHARD_CHARS = 16_000_000
 # The stream of corrections works on this many shares at once.
 SHARES = 1_000_000
 
-_TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
-_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
-# One row is the run of a shard: its terms in order, joined by line breaks, how many postings each has, and the postings.
-_RUN = ("lang string, shard int, sources array<string>, terms string, sizes array<int>, "
-        "source array<int>, occurrences array<bigint>, documents array<bigint>")
-
-
-class Postings:
-    """The postings of a block: for each language, source and term, its occurrences and its documents."""
-
-    def __init__(self, shards: int):
-        self.shards = shards
-        self.occurrences: defaultdict[tuple[str, str], Counter] = defaultdict(Counter)
-        self.documents: defaultdict[tuple[str, str], Counter] = defaultdict(Counter)
-
-    def add(self, lang: str, source: str, text: str) -> None:
-        terms = _TERM.findall(text.translate(_LOWER) if not text.isascii() else text.lower())
-        self.occurrences[lang, source].update(terms)
-        self.documents[lang, source].update(set(terms))
-
-    def __len__(self) -> int:
-        return sum(map(len, self.occurrences.values()))
-
-    def runs(self) -> Iterator[tuple]:
-        """The rows of ``_RUN``, terms in order of their characters' codes."""
-        langs = defaultdict(list)
-        for lang, source in sorted(self.occurrences):
-            langs[lang].append(source)
-        for lang, sources in langs.items():
-            shards = defaultdict(list)
-            for number, source in enumerate(sources):
-                documents_with = self.documents[lang, source]
-                for term, n in self.occurrences[lang, source].items():
-                    shards[zlib.crc32(term.encode()) % self.shards].append((term, number, n, documents_with[term]))
-            for shard, postings in shards.items():
-                postings.sort()
-                terms, source, occurrences, in_documents = zip(*postings)
-                sizes = Counter(terms)
-                yield lang, shard, sources, "\n".join(sizes), list(sizes.values()), source, occurrences, in_documents
+# Terms are runs of other bytes than these: letters, and all characters beyond ASCII.
+_GAP = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
+# One row is the run of a shard: its terms in order, and their postings, each with the numbers of its term and source.
+_RUN = ("lang string, sources array<string>, shard int, terms array<binary>, "
+        "term array<bigint>, source array<bigint>, occurrences array<bigint>, documents array<bigint>")
+
+
+def block_runs(lang: str, sources: list[str], texts: list[bytes], shards: int) -> pa.RecordBatch:
+    """Index a block of texts: the postings of each term and source, in the order of terms, as one run for each shard."""
+    names = sorted(set(sources))
+    source = np.array([{name: i for i, name in enumerate(names)}[s] for s in sources])
+    data = b"\n".join(texts).lower()
+    hashes, starts, ends = hashed_spans(data, _GAP)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
+    found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    terms = spelled_out(data, starts[first], ends[first])
+    order = np.array(sorted(range(len(terms)), key=terms.__getitem__), dtype=np.int64)
+    rank = np.empty(len(terms), dtype=np.int64)
+    rank[order] = np.arange(len(terms))
+    term = rank[which]
+    postings, occurrences = np.unique(term * len(names) + source[text], return_counts=True)
+    in_text = np.unique(term * len(texts) + text)
+    documents = np.bincount(np.searchsorted(postings, in_text // len(texts) * len(names) + source[in_text % len(texts)]), minlength=len(postings))
+
+    shard = hash_range(found[order], shards)
+    term, source = postings // len(names), postings % len(names)
+    term_lists, number = lists_by_place(shards, shard, {"terms": terms[order]})
+    posting_lists, _ = lists_by_place(shards, shard[term], {"term": number[term], "source": source, "occurrences": occurrences, "documents": documents})
+    runs = pa.RecordBatch.from_pydict({"lang": pa.array([lang] * shards), "sources": pa.array([names] * shards), "shard": pa.array(range(shards), pa.int32()),
+                                       **term_lists, **posting_lists})
+    return runs.filter(pc.greater(pc.list_value_length(term_lists["terms"]), 0))
 
 
 def _index(shards: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, texts = Postings(shards), 0
-
-        def spilled() -> Iterator[pa.RecordBatch]:
-            for row in block.runs():
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
-
-        lists = pa.list_(pa.int32()), pa.list_(pa.int64())
-        types = [pa.string(), pa.int32(), pa.list_(pa.string()), pa.string(), lists[0], lists[0], lists[1], lists[1]]
-        names = ["lang", "shard", "sources", "terms", "sizes", "source", "occurrences", "documents"]
+        blocks: dict[str, tuple[list[str], list[bytes]]] = {}
+        sizes: Counter[str] = Counter()
         for part in slices(batches):
-            for row in zip(*(c.to_pylist() for c in part.columns)):
-                block.add(*row)
-            if len(block) >= BLOCK_POSTINGS:
-                yield from spilled()
-                block = Postings(shards)
-        yield from spilled()
+            for lang, source, text in zip(*(c.to_pylist() for c in part.columns)):
+                sources, texts = blocks.setdefault(lang, ([], []))
+                sources.append(source)
+                texts.append(text.encode("utf-8", "surrogatepass"))
+                sizes[lang] += len(texts[-1]) + 1
+                if sizes.total() >= BLOCK_BYTES:
+                    largest = max(sizes, key=sizes.get)
+                    yield block_runs(largest, *blocks.pop(largest), shards)
+                    del sizes[largest]
+        for lang, block in blocks.items():
+            yield block_runs(lang, *block, shards)
 
     return index
 
 
-def _postings(run: dict) -> Iterator[tuple[str, str, int, int]]:
-    """The postings of a spilled run, term by term."""
-    terms = np.repeat(np.array(run["terms"].split("\n"), dtype=object), run["sizes"])
-    sources = map(run["sources"].__getitem__, run["source"])
-    return zip(terms, sources, run["occurrences"], run["documents"])
+class _Run:
+    """A spilled run of a shard: its terms in order, and what it knows of each."""
+
+    def __init__(self, row: dict):
+        self.terms, self.names = row["terms"], row["sources"]
+        self.starts = np.searchsorted(row["term"], np.arange(len(self.terms) + 1)).tolist()
+        self.source, self.occurrences = row["source"], row["occurrences"]
+        self.documents = np.add.reduceat(np.array(row["documents"]), self.starts[:-1]).tolist()
+
+    def postings(self, term: int) -> Iterator[tuple[str, int]]:
+        for i in range(self.starts[term], self.starts[term + 1]):
+            yield self.names[self.source[i]], self.occurrences[i]
 
 
 def _merge(least: int):
     def merge(table: pa.Table) -> pa.Table:
         """Merge the runs of a shard; keep the terms that enough documents have."""
-        kept = []
-        merged = heapq.merge(*map(_postings, table.to_pylist()), key=itemgetter(0))
-        for term, postings in groupby(merged, key=itemgetter(0)):
-            total, in_documents = defaultdict(int), 0
-            for _, source, n, m in postings:
-                total[source] += n
-                in_documents += m
-            if in_documents >= least:
-                kept.append((term, list(total), list(total.values())))
-        terms, sources, counts = zip(*kept) if kept else ([], [], [])
-        return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(kept), pa.string()), "term": pa.array(terms, pa.string()),
+        runs = [_Run(row) for row in table.to_pylist()]
+        merged = heapq.merge(*(zip(run.terms, repeat(i), count()) for i, run in enumerate(runs)))
+        terms, sources, counts = [], [], []
+        for term, places in groupby(merged, key=itemgetter(0)):
+            places = [(runs[i], at) for _, i, at in places]
+            if sum(run.documents[at] for run, at in places) >= least:
+                total: Counter[str] = Counter()
+                for run, at in places:
+                    for source, n in run.postings(at):
+                        total[source] += n
+                terms.append(term.decode("utf-8", "surrogatepass"))
+                sources.append(list(total))
+                counts.append(list(total.values()))
+        return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(terms), pa.string()), "term": pa.array(terms, pa.string()),
                          "sources": pa.array(sources, pa.list_(pa.string())), "counts": pa.array(counts, pa.list_(pa.int64()))})
 
     return merge

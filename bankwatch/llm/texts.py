@@ -113,6 +113,32 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def hash_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of equally wide ranges each 64-bit hash lies in."""
+    return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
+def lists_by_place(places: int, place: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[dict[str, pa.ListArray], np.ndarray]:
+    """Each column as one list for each place, rows in their order, and each row's number in its list.
+
+    Columns hold integers or, as objects, bytes.
+    """
+    order = np.argsort(place, kind="stable")
+    starts = np.searchsorted(place[order], np.arange(places + 1))
+    number = np.empty(len(place), dtype=np.int64)
+    number[order] = np.arange(len(place)) - starts[place[order]]
+    kinds = {name: pa.binary() if values.dtype == object else pa.int64() for name, values in columns.items()}
+    return {name: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values[order], kinds[name]))
+            for name, values in columns.items()}, number
+
+
+def spelled_out(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of each span, as objects."""
+    spans = np.empty(len(starts), dtype=object)
+    spans[:] = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+    return spans
+
+
 def parts_by_length(docs: DataFrame, chars: int, text_column: str = "text") -> int:
     """Into how many parts of about ``chars`` characters the texts divide, at least one."""
     total = docs.agg(F.sum(F.length(F.col(text_column).cast("string")))).first()[0]

@@ -93,7 +93,7 @@ def test_scores_stay_exact_beyond_64_bits(spark):
 
 
 def test_source_audit_equals_a_plain_count(spark, monkeypatch):
-    for name, value in (("BLOCK_POSTINGS", 40), ("SHARD_CHARS", 9000), ("SHARES", 7)):
+    for name, value in (("BLOCK_BYTES", 3000), ("SHARD_CHARS", 9000), ("SHARES", 7)):
         monkeypatch.setattr(source_divergence, name, value)
     docs = table(spark)
     counts, in_documents = defaultdict(Counter), defaultdict(Counter)
