@@ -14,25 +14,37 @@ from bankwatch.llm import benchmark_leaks, language_id, near_duplicates, packing
 from bankwatch.llm.texts import documents, saved
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """Drop the documents with these ids; the few ids are written first, so that Spark knows how many."""
-    return docs.join(saved(removed.select("doc_id").where("doc_id IS NOT NULL").distinct()), "doc_id", "left_anti").select(docs.columns)
+# Stages decide on rows, not on ids, which can repeat.
+ROW = "_pipeline_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, written so that the keys stay the same."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(keyed: DataFrame, removed: DataFrame) -> DataFrame:
+    """Drop the rows with these keys; the few keys are written first, so that Spark knows how many."""
+    return keyed.join(saved(removed.select(ROW).distinct()), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no known language."""
-    found = language_id.identify(docs, language_id.train_model(docs), declared=F.col("lang"), host=F.col("source"))
-    return _without(docs, found.where(~F.col("kept")))
+    keyed = _keyed(docs)
+    found = language_id.identify(keyed, language_id.train_model(keyed, ROW), ROW, declared=F.col("lang"), host=F.col("source"))
+    return _without(keyed, found.where(~F.col("kept")))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")))
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates.near_duplicate_groups(keyed, id_column=ROW).where(~F.col("kept")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _without(docs, benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    keyed = _keyed(docs)
+    return _without(keyed, benchmark_leaks.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW))
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
