@@ -101,9 +101,9 @@ def exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
     last = F.col("size") - F.pow(F.lit(2), F.col("level")).cast("int")
     ends = saved(_word_runs(sized, levels, "item", "size", "longest").where("level = longest").withColumn("last", last)
                  .where((F.col("at") == 0) | (F.col("at") == F.col("last"))).select("window", "item", "at", "last"))
-    runs = _word_runs(texts, levels, "id").select("id", "window", F.col("at").alias("place"))
+    runs = _word_runs(texts, levels, "id", "row").select("id", "row", "window", F.col("at").alias("place"))
     found = runs.join(F.broadcast(ends) if ends.count() <= BROADCAST_WINDOWS else ends, "window")
-    return (found.groupBy("id", "item", (F.col("place") - F.col("at")).alias("start"))
+    return (found.groupBy("id", "row", "item", (F.col("place") - F.col("at")).alias("start"))
             .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.first("last").alias("last"))
             .where("low = 0 AND high = last").select("id", "item").distinct())
 
@@ -120,12 +120,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     items = benchmark.select(F.col(item_column).alias("name"), F.coalesce(item_text_column, F.lit("")).alias("text")).where("name IS NOT NULL")
     items = saved(items.distinct().withColumn("item", F.xxhash64("name", "text")))
     known = saved(benchmark_windows(items))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    windows = _windows(texts.select("id", template_words(F.col("text")).alias("words")), "id").withColumnRenamed("at", "place")
+    # Rows that repeat an id are searched each, so that parts of an item in different texts do not add up.
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("row"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    windows = _windows(texts.select("id", "row", template_words(F.col("text")).alias("words")), "id", "row").withColumnRenamed("at", "place")
     small = known.count() <= BROADCAST_WINDOWS
     found = windows.join(F.broadcast(known) if small else known, "window")
-    runs = (found.groupBy("id", "item", (F.col("place") - F.col("at")).alias("shift"))
-            .agg(F.count("*").alias("n"), F.min("at").alias("low"),
+    runs = (found.groupBy("id", "row", "item", (F.col("place") - F.col("at")).alias("shift"))
+            .agg(F.size(F.collect_set("at")).alias("n"), F.min("at").alias("low"),
                  F.max("at").alias("high"), F.first("of").alias("of"))
             .where((F.col("n") >= SHARE * F.col("of")) | (F.col("n") >= ENOUGH)))
     runs = saved(runs)
@@ -133,7 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def values(text, start):
         return F.slice(_words(_marked(F.col(text))), F.col(start) + 2, F.col("high") - F.col("low") + WINDOW)
 
-    located = (texts.join(runs, "id").withColumn("start", F.col("low") + F.col("shift"))
+    located = (texts.join(runs, ["id", "row"]).withColumn("start", F.col("low") + F.col("shift"))
                .join(items.withColumnRenamed("text", "item_text"), "item")
                .select("id", "name", "n", "of", F.arrays_zip(values("item_text", "low").alias("old"), values("text", "start").alias("new")).alias("pairs")))
     slots = F.array_distinct(F.filter("pairs", lambda p: p.old.rlike("^[\x01-\x03]") & (F.substring(p.old, 1, 1) == F.substring(p.new, 1, 1))))

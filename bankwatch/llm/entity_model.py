@@ -12,7 +12,7 @@ _RUNS = re.compile(r"(.)\1{3,}")
 
 def shape(word: str) -> str:
     """Letters become ``a`` or ``A``, digits ``9``; runs longer than three are written as three."""
-    kinds = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:40])
+    kinds = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
     return _RUNS.sub(r"\1\1\1", kinds)
 
 

@@ -44,7 +44,6 @@ class WordEncoder(dict):
     def __init__(self, vocabulary: str):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.merged = self.tokenizer.model.tokenize
         # How the vocabulary writes the bytes of a letter beyond ASCII.
         written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str

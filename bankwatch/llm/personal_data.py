@@ -50,7 +50,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each pattern's matches that pass its check, by start, then kind."""
     out = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             out.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -205,7 +205,7 @@ def redact(docs: DataFrame, model: ChainModel | None = None, text_column: str =
         return rows
 
     others = [c for c in docs.columns if c != text_column]
-    return per_text(docs, make, "_redacted string", others[0], text_column, tuple(others[1:]), together=True).select(
+    return per_text(docs.withColumn("_all", F.lit(0)), make, "_redacted string", "_all", text_column, tuple(others), together=True).select(
         *[F.col("_redacted").alias(c) if c == text_column else F.col(c) for c in docs.columns])
 
 

@@ -19,6 +19,8 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 ORDER, BACKOFF = 5, 4.0
 # The model's alphabet for the uniform estimate below the shortest context.
 ALPHABET = 128
+# One in so many known URLs sets the threshold instead of training the model.
+HELD_BACK = 5
 # Scores are counted in steps of this size to find the threshold.
 STEP = 0.01
 
@@ -33,6 +35,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def rest_of(url: Column) -> Column:
+    """All that follows the host: path, query and fragment."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+
+
 def deciding_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; both NULL without one."""
     ordered = sorted(rules, key=lambda r: -len(r[1]))
@@ -103,24 +110,28 @@ def calibrated_threshold(scores: DataFrame) -> float | None:
 def filter_urls(pages: DataFrame, rules=RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """``host``, ``path``, ``rule``, ``verdict`` and ``score`` for every row.
 
-    A NULL URL, or one without ``://``, has an empty host and path and is allowed, as is every URL
-    while no accepted or no rejected URL is known. Repeated rows are judged each; rows without an id
-    as well.
+    The model reads all of a URL after its ``://``. One in ``HELD_BACK`` of the URLs with a known verdict is
+    kept from its training and sets the threshold. A NULL URL, or one with nothing after ``://`` or without
+    it, has an empty host and path and is allowed, as is every URL while no accepted or no rejected URL is
+    known. Repeated rows are judged each; rows without an id as well.
     """
     url = F.col(url_column)
-    parts = pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
+    parts = pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), rest_of(url).alias("rest"))
     rule, verdict = deciding_rule(F.col("host"), F.col("path"), rules)
-    judged = parts.withColumns({"rule": rule, "verdict": verdict, "address": F.concat("host", "path")})
+    judged = parts.withColumns({"rule": rule, "verdict": verdict, "address": F.concat("host", "rest")})
     addresses = saved(judged.groupBy("address").agg(F.first("verdict").alias("verdict"), F.count("*").alias("n")))
-    known = F.when(F.col("verdict").isNotNull(), F.col("n")).otherwise(0)
+    held_back = F.pmod(F.xxhash64("address"), F.lit(HELD_BACK)) == 0
+    known = F.when(F.col("verdict").isNotNull() & ~held_back, F.col("n")).otherwise(0)
     grams = _grams(addresses.select("address", "verdict", known.alias("n")), "verdict", "n").groupBy("gram").agg(
         F.sum(F.when(F.col("verdict") == "allow", F.col("n")).otherwise(0)).alias("accepted"),
         F.sum(F.when(F.col("verdict") == "block", F.col("n")).otherwise(0)).alias("rejected"))
     weights = saved(gram_weights(saved(grams)))
     scores = saved(_grams(addresses, "address", "verdict").join(weights, "gram").groupBy("address")
                    .agg(F.avg("weight").alias("score"), F.first("verdict").alias("verdict")))
-    threshold = calibrated_threshold(scores)
-    model = F.when(F.col("score") < F.lit(threshold), "block").otherwise("allow")
+    # Too few known URLs to hold any back: take those of the training.
+    threshold = calibrated_threshold(scores.where(held_back))
+    threshold = calibrated_threshold(scores) if threshold is None else threshold
+    model = F.when((F.col("address") != "") & (F.col("score") < F.lit(threshold)), "block").otherwise("allow")
     return (judged.join(scores.drop("verdict"), "address", "left")
             .select(F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("verdict", model).alias("verdict"), "score"))
 

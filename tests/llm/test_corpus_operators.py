@@ -86,8 +86,7 @@ def test_packing_is_an_exact_round_trip(spark):
 
     vocabulary = packing.default_vocabulary()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    texts = ODD + [prose(s, 40 * s) for s in range(30)] + ["It's 3.5%! <|endoftext|> ΟΔΟΣ, İx... éa."]
+    texts = ODD + [prose(s, 40 * s) for s in range(30)] + ["It's 3.5%! <|endoftext|> a<|endoftext|>b <|ENDOFTEXT|> ΟΔΟΣ, İx... éa."]
     rows = packing.pack_pieces(packing.tokenized_pieces(table(spark, texts), vocabulary, 256), 256).collect()
     filled = {}
     for r in rows:
@@ -146,6 +145,10 @@ def test_personal_data_patterns_and_model(spark):
     digest = ",".join(f"{k}:{a}:{b}" for k, a, b in places)
     assert rows[0].base_sha256 == hashlib.sha256(digest.encode()).hexdigest()
     assert all(rows[i].spans == "" for i in range(1, len(ODD) + 1))
+    long = "a." * 60 + "password=3da3a2ce706927ddf6"  # made-up secret behind a long start
+    addresses = by_id(personal_data.find_personal_data(table(spark, ["0" * 5000 + "1.2.3.4", "1.2.3." + "9" * 5000, long])))
+    assert [addresses[i].n_ip for i in range(3)] == [1, 0, 0] and "secret" in addresses[2].spans
+    assert [r.text for r in personal_data.redact(spark.createDataFrame([("a@b.org",)], "text string")).collect()] == ["[EMAIL]"]
     cleaned = by_id(personal_data.redact(table(spark, [text, None])))
     assert cleaned[0].text.startswith("Mail [EMAIL] or call [PHONE]. Card [CARD]") and cleaned[1].text == ""
 
@@ -267,3 +270,20 @@ def test_empty_tables_give_empty_results(spark):
                    license_templates.find_licences(docs), quality_rules.rate_texts(docs, []),
                    url_filter.filter_urls(docs.selectExpr("doc_id AS page_id", "text AS url"))):
         assert result.count() == 0
+
+
+def test_queries_of_urls_are_judged_and_empty_ones_allowed(spark):
+    urls = [f"http://{k}.{side}/go?to={w}{i}" for i, w in enumerate(WORDS) for side, k in (("org", "a"), ("com/de", "b")) for w in [("library" if side == "org" else "casino") + w]]
+    urls += [f"http://a.net/go?to=library{w}" for w in WORDS] + [f"http://a.net/go?to=casino{w}" for w in WORDS] + [None, "", "http://"]
+    rows = by_id(url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")))
+    n, first = len(WORDS), 2 * len(WORDS)
+    assert np.mean([rows[first + i].verdict == ("allow" if i < n else "block") for i in range(2 * n)]) > 0.9
+    assert all(rows[i].verdict == "allow" for i in range(len(urls) - 3, len(urls)))
+
+
+def test_leaks_count_each_place_once(spark):
+    item = " ".join(f"word{chr(97 + i // 5)}{chr(97 + i % 5)}" for i in range(25))
+    third = " ".join(item.split()[:13])
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, third), (1, third), (2, item), (2, item), (3, third), (3, " ".join(item.split()[12:]))], "doc_id bigint, text string")
+    assert {(r.doc_id, r.share) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(2, 1.0)}
