@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bankwatch.functions import full_name
 from bankwatch.operators.history import apply_changes
 from bankwatch.operators.incremental import changed_since
-from bankwatch.operators.source_history import deletions, source_history
+from bankwatch.operators.source_history import source_history
 from bankwatch.plans import feeds
 from bankwatch.schemas import ACCOUNTS, CARDS, CLIENTS, SOURCE_DIMENSIONS, WATERMARK_START, DimensionSpec
 from bankwatch.sources.tables import ACCOUNT_SRC, CARD_SRC, CLIENT_SRC, read_table
@@ -75,25 +75,6 @@ def history_over_loads(spark: SparkSession, root: str, spec: DimensionSpec) -> D
     return source_history(read_table(spark, root, SNAPSHOT_TABLES[spec.name]), spec)
 
 
-def source_histories(spark: SparkSession, root: str) -> DataFrame:
-    """The histories of cards, accounts and clients over successive source states, in one table."""
-    parts = []
-    for spec in SOURCE_DIMENSIONS:
-        history = history_over_loads(spark, root, spec)
-        own_key = F.col(spec.keys[0]).alias("source_key")
-        columns = [F.col(c) for c in spec.tracked] + [F.col(c) for c in ("effective_from", "effective_to", "deleted_flg")]
-        parts.append(history.select(F.lit(spec.name).alias("table_name"), own_key, *columns))
-    cards, accounts, clients = parts
-    both = cards.unionByName(accounts, allowMissingColumns=True).unionByName(clients, allowMissingColumns=True)
-    return both.select("table_name", "source_key", *dict.fromkeys(c for spec in SOURCE_DIMENSIONS for c in spec.tracked),
-                       "effective_from", "effective_to", "deleted_flg")
-
-
-def source_deletions(spark: SparkSession, root: str) -> DataFrame:
-    """Keys that vanished from a source table, with the live version that each deletion closed."""
-    return deletions(source_histories(spark, root), ["table_name", "source_key"])
-
-
 def client_full_names(spark: SparkSession, root: str) -> DataFrame:
     """Each client's report name: last, first and middle name joined by blanks, NULL as empty."""
     return source(spark, root, CLIENTS).select("client_id", full_name().alias("fio"))

@@ -38,10 +38,10 @@ def transaction_rejects(spark: SparkSession, root: str) -> DataFrame:
     return parsing.transaction_rejects(classified_transactions(spark, root))
 
 
-def transactions_fact_from(valid: DataFrame, with_source: bool = False) -> DataFrame:
-    """One row per operation id: its first valid delivery (see ``DELIVERY_ORDER``)."""
+def transactions_fact_from(valid: DataFrame, with_source: bool = False, order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+    """One row per operation id: its first valid delivery in ``order``."""
     keep = [c for c in FACT_COLUMNS if c != "trans_id"]
-    first = first_per_key(valid, ["trans_id"], DELIVERY_ORDER, keep)
+    first = first_per_key(valid, ["trans_id"], order, keep)
     cols = list(FACT_COLUMNS) + (list(DELIVERY_ORDER) if with_source else [])
     return first.select(*cols)
 
@@ -70,9 +70,9 @@ def blacklist_rejects(spark: SparkSession, root: str) -> DataFrame:
     return parsing.blacklist_rejects(classified_blacklist(spark, root))
 
 
-def blacklist_fact_from(valid: DataFrame, with_source: bool = False) -> DataFrame:
+def blacklist_fact_from(valid: DataFrame, with_source: bool = False, order: tuple[str, ...] = LISTING_ORDER) -> DataFrame:
     """One row per passport (exact text): the entry date of its first listing."""
-    first = first_per_key(valid, ["passport_num"], LISTING_ORDER, ["entry_dt"])
+    first = first_per_key(valid, ["passport_num"], order, ["entry_dt"])
     return first.select("passport_num", "entry_dt", *(LISTING_ORDER if with_source else ()))
 
 

@@ -2,29 +2,31 @@
 
 Layout under the warehouse folder (every table is Parquet):
 
-    staging/<dim>/load_id=              the source rows that a load read; histories and marks use these
-    facts/transactions/day=...          insert-only, appended
-    facts/passport_blacklist/           insert-only, appended
+    staging/<dim>/load_id=              the source state that a load read, in buckets of keys; the latest counts
+    facts/transactions/day=...          insert-only, appended, each row with the load that wrote it
+    facts/passport_blacklist/           insert-only, appended, as above
     history/<dim>/part=closed/load_id=  versions closed by a load; never rewritten
-    history/<dim>/part=open/load_id=    the open versions after a load (one row per key)
+    history/<dim>/part=open/load_id=    the open versions after a load (one row per key); of a source table, only
+                                        the buckets of keys that the load changed
+    digests/load_id=...                 a digest of each bucket of a source table that a load changed
     rejects/<feed>/load_id=...          quarantined rows with their reason
-    ledger/load_id=...                  the files a load consumed
+    ledger/load_id=...                  the files a load consumed, with their rows read, rejected and added
     control/load_id=...                 per-table watermarks; written last, it commits the load
     mart/rep_fraud/event_day=...        the cumulative fraud report, each row with the run that wrote it
     mart_backfills/                     the days a backfill replaced; written last, it commits the backfill
     control_report/run_id=...           the report watermark, written after the append
 
-A load is visible only once its control rows exist. Readers of histories, rejects and the ledger
-keep only committed load ids, so a run that fails half-way leaves nothing that counts, and its
-retry loads the same files again. Fact appends skip keys already present, so the retry adds
-nothing twice. One run loads every pending date at once; the result equals loading them one by
-one in date order.
+A load is visible only once its control rows exist. Readers of facts, histories, rejects and the
+ledger keep only committed load ids, so a run that fails half-way leaves nothing that counts, and its
+retry loads the same files again. Fact appends skip keys already present. One run loads every pending
+date at once; the result equals loading them one by one in date order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,12 +35,13 @@ from pyspark.sql import functions as F
 from bankwatch.functions import change_time, date_lit, file_date, seconds_between, ts_lit
 from bankwatch.operators import enrich, parsing
 from bankwatch.operators import fraud as rules
-from bankwatch.operators.history import apply_changes
-from bankwatch.operators.incremental import changed_since, new_rows
+from bankwatch.operators.incremental import new_rows
+from bankwatch.operators.source_history import apply_state
 from bankwatch.plans import dimensions, feeds, fraud, terminals
-from bankwatch.schemas import OPEN_END, SOURCE_DIMENSIONS, TERMINALS, WATERMARK_START
+from bankwatch.plans.ledger import load_ledger, run_after
+from bankwatch.schemas import DIMENSIONS, OPEN_END, SOURCE_DIMENSIONS, TERMINALS, WATERMARK_START, DimensionSpec, history_schema
 from bankwatch.session import scratch_path
-from bankwatch.sources.landing import feed_of
+from bankwatch.sources.landing import feed_of, pending_files
 from bankwatch.sources.tables import (
     BLACKLIST_FEED,
     LANDING_LOG,
@@ -50,8 +53,13 @@ from bankwatch.sources.tables import (
 
 MARK_TABLES = ("terminals", "cards", "accounts", "clients")
 REPORT_TABLE = "rep_fraud"
+# The open versions of a source table lie in this many buckets of keys, and a load rewrites only the changed ones.
+# The number stays the same for the life of a warehouse.
+SOURCE_BUCKETS = 16
 # The first and last day that the backfill job evaluates again.
 BACKFILL_DAYS = (dt.date(2026, 3, 1), dt.date(2026, 3, 10))
+CONTROL_SCHEMA = "table_name string, last_update_dt timestamp_ntz, load_id string"
+DIGEST_SCHEMA = "table_name string, bucket int, digest bigint, load_id string"
 REPORT_SCHEMA = ("event_dt timestamp_ntz, passport_num string, fio string, phone string, event_type string, "
                  "report_dt timestamp_ntz")
 
@@ -82,15 +90,22 @@ class FeedBatch:
 
 @dataclass
 class Sources:
-    cards: DataFrame
-    accounts: DataFrame
-    clients: DataFrame
+    """The whole source tables as one load reads them; a table that could not be read is None.
+
+    ``read_at`` is the time of the load, from which deletions count; without it, one second after the
+    latest change.
+    """
+
+    cards: DataFrame | None
+    accounts: DataFrame | None
+    clients: DataFrame | None
+    read_at: dt.datetime | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> "Sources":
         return cls(*(dimensions.source(spark, root, spec) for spec in SOURCE_DIMENSIONS))
 
-    def of(self, name: str) -> DataFrame:
+    def of(self, name: str) -> DataFrame | None:
         return {"cards": self.cards, "accounts": self.accounts, "clients": self.clients}[name]
 
 
@@ -103,12 +118,12 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _read(self, *parts: str) -> DataFrame | None:
-        return read_if_there(self.spark, self.path(*parts))
+    def _read(self, *parts: str, schema: str | None = None) -> DataFrame | None:
+        return read_if_there(self.spark, self.path(*parts), schema)
 
     def control(self) -> list:
         """Committed watermark rows of every load (a few rows per load)."""
-        df = self._read("control")
+        df = self._read("control", schema=CONTROL_SCHEMA)
         return [] if df is None else df.collect()
 
     def committed(self) -> list[str]:
@@ -135,26 +150,55 @@ class Warehouse:
         if df is None or not ids:
             return None
         df = df.where(F.col("load_id").isin(ids))
-        opened = df.where(F.col("part") == "open")
-        latest_open = opened.agg(F.max("load_id")).scalar()
+        if name != TERMINALS.name:
+            spec = next(spec for spec in SOURCE_DIMENSIONS if spec.name == name)
+            closed = df.where(F.col("part") == "closed").drop("part", "load_id", "bucket")
+            return closed.unionByName(self.open_versions(spec, self.digests()[name]))
+        latest_open = df.where(F.col("part") == "open").agg(F.max("load_id")).scalar()
         current = (F.col("part") == "closed") | (F.col("load_id") == latest_open)
         return df.where(current).drop("part", "load_id")
 
-    def fact(self, name: str) -> DataFrame | None:
+    def digests(self) -> dict[str, dict[int, tuple[str, int]]]:
+        """For each source table and bucket, the load that last changed it and the digest of what it read."""
+        df = self._read("digests", schema=DIGEST_SCHEMA)
+        found: dict[str, dict[int, tuple[str, int]]] = {spec.name: {} for spec in SOURCE_DIMENSIONS}
+        if df is not None:
+            latest = (df.where(F.col("load_id").isin(self.committed())).groupBy("table_name", "bucket")
+                      .agg(F.max(F.struct("load_id", "digest")).alias("last")))
+            for row in latest.collect():  # at most SOURCE_BUCKETS rows for each table
+                found[row["table_name"]][row["bucket"]] = tuple(row["last"])
+        return found
+
+    def open_versions(self, spec: DimensionSpec, held: dict[int, tuple[str, int]]) -> DataFrame:
+        """The open version of each key of a source table, tombstones included, in the buckets given.
+
+        Reads only these buckets' folders, each from the load that last changed it.
+        """
+        folders = [self.path("history", spec.name, "part=open", f"load_id={load_id}", f"bucket={b}") for b, (load_id, _) in held.items()]
+        read = self.spark.read.schema(history_schema(spec))
+        return read.parquet(*folders) if folders else self.spark.createDataFrame([], history_schema(spec))
+
+    def facts(self, name: str) -> DataFrame | None:
+        """The rows of a fact with the file each came from and its load; None before the first load."""
         df = self._read("facts", name)
-        return None if df is None else df.drop("day")
+        ids = self.committed()
+        return None if df is None or not ids else df.where(F.col("load_id").isin(ids))
+
+    def fact(self, name: str) -> DataFrame | None:
+        df = self.facts(name)
+        return None if df is None else df.drop("day", "file_name", "load_id")
 
     def days(self, first: dt.date, last: dt.date) -> DataFrame:
         """The transactions of a range of days; only their partitions are read."""
-        return self._read("facts", "transactions").where(F.col("day").between(date_lit(first), date_lit(last))).drop("day")
+        return self.facts("transactions").where(F.col("day").between(date_lit(first), date_lit(last))).drop("day", "file_name", "load_id")
 
     def latest_day(self) -> DataFrame | None:
         """The transactions of the latest day; only that day's partition is read."""
-        df = self._read("facts", "transactions")
+        df = self.facts("transactions")
         if df is None:
             return None
         latest = df.agg(F.max("day")).first()[0]
-        return df.where(F.col("day") == F.lit(latest)).drop("day")
+        return df.where(F.col("day") == F.lit(latest)).drop("day", "file_name", "load_id")
 
     def ledger(self) -> DataFrame | None:
         return self._committed_rows("ledger")
@@ -192,9 +236,9 @@ def _new_load_id(wh: Warehouse) -> str:
     return f"{seq:08d}-{uuid.uuid4().hex[:8]}"
 
 
-def _append_fact(wh: Warehouse, name: str, batch: DataFrame, key: str, partition: str | None = None):
+def _append_fact(wh: Warehouse, name: str, batch: DataFrame, key: str, load_id: str, partition: str | None = None):
     existing = wh.fact(name)
-    new = batch if existing is None else new_rows(batch, existing, [key])
+    new = (batch if existing is None else new_rows(batch, existing, [key])).withColumn("load_id", F.lit(load_id))
     if partition:
         new.withColumn(partition, F.to_date("trans_date")).write.mode("append") \
             .partitionBy(partition).parquet(wh.path("facts", name))
@@ -212,79 +256,142 @@ def _max_ts(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
-def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources: Sources) -> DataFrame:
-    """Load every pending file of ``batch`` and every source change; returns the control rows.
+def load_sources(wh: Warehouse, sources: Sources, marks: dict[str, dt.datetime], load_id: str) -> dict[str, dt.datetime]:
+    """Bring the histories of the source tables to the states read; returns the new marks.
+
+    A state is staged first, so that the history and the mark come from one reading of a live source. Its
+    digest tells which buckets of keys differ from the last state: only their open versions are read and
+    written again. Nothing counts before the load's control rows are written.
+    """
+    held = wh.digests()
+
+    def load(spec: DimensionSpec) -> tuple[dt.datetime, list[tuple]]:
+        state, (key,) = sources.of(spec.name), spec.keys
+        if state is None:
+            return marks[spec.name], []
+        bucket = F.pmod(F.xxhash64(key), F.lit(SOURCE_BUCKETS)).cast("int").alias("bucket")
+        staged = state.where(F.col(key).isNotNull()).select(*spec.columns, change_time().alias("update_dt"), bucket).distinct()
+        staging = wh.path("staging", spec.name, f"load_id={load_id}")
+        staged.write.partitionBy("bucket").parquet(staging)
+        staged = wh.spark.read.schema(staged.schema).parquet(staging)
+
+        read = {r["bucket"]: r for r in staged.groupBy("bucket").agg(
+            F.bit_xor(F.xxhash64(*spec.columns, "update_dt")).alias("digest"), F.max("update_dt").alias("latest")).collect()}
+        before = {b: digest for b, (_, digest) in held[spec.name].items()}
+        after = {b: r["digest"] for b, r in read.items()}
+        changed = {b for b in before.keys() | after.keys() if before.get(b, 0) != after.get(b, 0)}
+        mark = max([marks[spec.name], *(r["latest"] for r in read.values())])
+        if changed:
+            versions = apply_state(wh.open_versions(spec, {b: held[spec.name][b] for b in changed & before.keys()}), staged.where(F.col("bucket").isin(changed)), spec,
+                                   sources.read_at or mark + dt.timedelta(seconds=1), marks[spec.name])
+            is_open = F.col("effective_to") == ts_lit(OPEN_END)
+            (versions.withColumns({"part": F.when(is_open, "open").otherwise("closed"), "load_id": F.lit(load_id),
+                                   "bucket": F.when(is_open, bucket).otherwise(-1)})
+             .write.mode("append").partitionBy("part", "load_id", "bucket").parquet(wh.path("history", spec.name)))
+        return mark, [(spec.name, b, after.get(b, 0), load_id) for b in changed]
+
+    with ThreadPoolExecutor(len(SOURCE_DIMENSIONS)) as pool:
+        loaded = list(pool.map(load, SOURCE_DIMENSIONS))
+    digests = [row for _, rows in loaded for row in rows]
+    if digests:
+        wh.spark.createDataFrame(digests, DIGEST_SCHEMA) \
+            .write.mode("append").partitionBy("load_id").parquet(wh.path("digests"))
+    return {spec.name: mark for spec, (mark, _) in zip(SOURCE_DIMENSIONS, loaded)}
+
+
+def _commit(wh: Warehouse, marks: dict[str, dt.datetime], load_id: str) -> DataFrame:
+    """Write the marks of a load, which makes all that it wrote count; returns them."""
+    control = wh.spark.createDataFrame(list(marks.items()), "table_name string, last_update_dt timestamp_ntz")
+    control.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(wh.path("control"))
+    return control
+
+
+def load_source_states(spark: SparkSession, warehouse: str, sources: Sources) -> DataFrame:
+    """Load one state of the source tables, deletions included; loading it again changes nothing."""
+    wh = Warehouse(spark, warehouse)
+    load_id = _new_load_id(wh)
+    return _commit(wh, load_sources(wh, sources, wh.marks(), load_id), load_id)
+
+
+def _files_to_load(wh: Warehouse, batch: FeedBatch, landed_only: bool) -> DataFrame:
+    """``file_name``, ``feed``, ``file_date`` and ``loaded_at`` (the daily run, for landed files) of files not in the ledger."""
+    ledger = wh.ledger()
+    if landed_only:
+        return pending_files(batch.files, ledger).select("file_name", "feed", "file_date", run_after(F.col("first_landed_at")).alias("loaded_at"))
+    names = None
+    for feed, rows in (("transactions", batch.txn_lines), ("terminals", batch.terminal_rows), ("passport_blacklist", batch.blacklist_rows)):
+        own = rows.select("file_name", F.lit(feed).alias("feed"))
+        names = own if names is None else names.union(own)
+    if batch.files is not None:
+        names = names.union(batch.files.select("file_name", feed_of(F.col("file_name")).alias("feed")).where("feed IS NOT NULL"))
+    files = names.distinct().select("*", file_date("file_name").alias("file_date"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+    return files if ledger is None else files.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+
 
-    A file is pending until a committed load lists it in the ledger. Snapshot dates at or before
-    the terminals mark are quarantined as ``stale_snapshot`` (a history cannot be rewritten
+def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources: Sources | None = None, landed_only: bool = False) -> DataFrame:
+    """Load every pending file of ``batch`` and the state of the source tables; returns the control rows.
+
+    A file is pending until a committed load lists it in the ledger. With ``landed_only``, files must also be
+    in the landing log ``batch.files``, and belong to the first daily run after they landed; of an
+    operation or passport delivered twice, the delivery of the earlier run counts. Snapshot dates at or
+    before the terminals mark are quarantined as ``stale_snapshot`` (a history cannot be rewritten
     backwards). Watermarks never move back.
     """
     wh = Warehouse(spark, warehouse)
     marks = wh.marks()
     load_id = _new_load_id(wh)
-    ledger = wh.ledger()
-    if ledger is not None:
-        loaded = ledger.select("file_name").distinct()
-        batch = FeedBatch(*(df if df is None else df.join(loaded, "file_name", "left_anti")
-                            for df in (batch.txn_lines, batch.terminal_rows, batch.blacklist_rows, batch.files)))
 
     def tag(df: DataFrame) -> DataFrame:
         return df.withColumn("load_id", F.lit(load_id))
 
+    # The files of this load, few beside their rows; staged, so that each step sees the same ones.
+    tag(_files_to_load(wh, batch, landed_only)).write.mode("append").partitionBy("load_id").parquet(wh.path("staging", "files"))
+    files = spark.read.parquet(wh.path("staging", "files")).where(F.col("load_id") == load_id).drop("load_id")
+    runs = files.select("file_name", "loaded_at").distinct()
+    batch = batch.restricted(runs)
+
+    def quarantine(feed: str, rejects: DataFrame):
+        tag(rejects).write.mode("append").partitionBy("load_id").parquet(wh.path("rejects", feed))
+
     # Transactions: quarantine, then append first deliveries the fact lacks.
     txn = parsing.classify_transaction_lines(batch.txn_lines)
-    tag(parsing.transaction_rejects(txn)).write.mode("append").partitionBy("load_id") \
-        .parquet(wh.path("rejects", "transactions"))
-    _append_fact(wh, "transactions", feeds.transactions_fact_from(parsing.valid_transactions(txn)),
-                 "trans_id", partition="day")
+    quarantine("transactions", parsing.transaction_rejects(txn))
+    first = feeds.transactions_fact_from(parsing.valid_transactions(txn).join(runs, "file_name"), True, ("loaded_at", *feeds.DELIVERY_ORDER))
+    _append_fact(wh, "transactions", first.select(*feeds.FACT_COLUMNS, "file_name"), "trans_id", load_id, partition="day")
 
     # Passport blacklist: first listing of each passport the fact lacks.
     bl = parsing.classify_blacklist_rows(batch.blacklist_rows)
-    tag(parsing.blacklist_rejects(bl)).write.mode("append").partitionBy("load_id") \
-        .parquet(wh.path("rejects", "passport_blacklist"))
-    _append_fact(wh, "passport_blacklist", feeds.blacklist_fact_from(parsing.valid_blacklist(bl)),
-                 "passport_num")
+    quarantine("passport_blacklist", parsing.blacklist_rejects(bl))
+    first = feeds.blacklist_fact_from(parsing.valid_blacklist(bl).join(runs, "file_name"), True, ("loaded_at", *feeds.LISTING_ORDER))
+    _append_fact(wh, "passport_blacklist", first.select("passport_num", "entry_dt", "file_name"), "passport_num", load_id)
 
     # Terminals: the pending full snapshots, in date order, against the committed history.
-    new_marks = dict(marks)
     tmark = marks["terminals"]
-    term = parsing.classify_terminal_rows(batch.terminal_rows)
+    classified = parsing.classify_terminal_rows(batch.terminal_rows)
     stale = F.col("reason").isNull() & (F.col("snapshot_date").cast("timestamp_ntz") <= ts_lit(tmark))
-    term = term.withColumn("reason", F.when(stale, F.lit("stale_snapshot")).otherwise(F.col("reason")))
-    tag(parsing.terminal_rejects(term)).write.mode("append").partitionBy("load_id") \
-        .parquet(wh.path("rejects", "terminals"))
+    term = classified.withColumn("reason", F.when(stale, F.lit("stale_snapshot")).otherwise(F.col("reason")))
+    quarantine("terminals", parsing.terminal_rejects(term))
     calendar = parsing.snapshot_calendar(batch.terminal_rows).where(F.col("snapshot_ts") > ts_lit(tmark))
     if not calendar.isEmpty():
         update = terminals.terminal_update(parsing.staged_terminals(term), calendar,
                                            history=wh.history(TERMINALS.name))
         _write_history(wh, TERMINALS.name, update.touched, load_id)
-        new_marks["terminals"] = max(tmark, _max_ts(calendar, "snapshot_ts"))
+        marks["terminals"] = max(tmark, _max_ts(calendar, "snapshot_ts"))
 
-    # Source tables: rows changed after each table's mark.
-    for spec in SOURCE_DIMENSIONS:
-        # Staged first: the history and the mark must come from one reading of a live source.
-        staging = wh.path("staging", spec.name, f"load_id={load_id}")
-        changed_since(sources.of(spec.name), spec.columns, marks[spec.name]).write.parquet(staging)
-        extract = spark.read.parquet(staging)
-        if extract.isEmpty():
-            continue
-        update = apply_changes(extract, spec.keys, spec.tracked, at="update_dt",
-                               history=wh.history(spec.name))
-        _write_history(wh, spec.name, update.touched, load_id)
-        new_marks[spec.name] = max(marks[spec.name], _max_ts(extract, "update_dt"))
+    if sources is not None:
+        marks |= load_sources(wh, sources, marks, load_id)
 
     # Ledger, then the control rows that commit the load.
-    files = (batch.txn_lines.select("file_name").unionByName(batch.terminal_rows.select("file_name"))
-             .unionByName(batch.blacklist_rows.select("file_name")))
-    if batch.files is not None:
-        files = files.unionByName(batch.files.where(feed_of(F.col("file_name")).isNotNull()).select("file_name"))
-    files = files.distinct()
-    tag(files).write.mode("append").partitionBy("load_id").parquet(wh.path("ledger"))
-    control = spark.createDataFrame(
-        [(t, new_marks[t]) for t in MARK_TABLES], "table_name string, last_update_dt timestamp_ntz")
-    tag(control).write.mode("append").partitionBy("load_id").parquet(wh.path("control"))
-    return spark.read.parquet(wh.path("control")).where(F.col("load_id") == load_id) \
-        .select("table_name", "last_update_dt")
+    added = None
+    for feed in ("transactions", "passport_blacklist"):
+        fact = read_if_there(spark, wh.path("facts", feed))
+        if fact is not None:
+            counts = fact.where(F.col("load_id") == load_id).groupBy(F.lit(feed).alias("feed"), "file_name").agg(F.count("*").alias("rows_added"))
+            added = counts if added is None else added.union(counts)
+    if added is None:
+        added = spark.createDataFrame([], "feed string, file_name string, rows_added bigint")
+    tag(load_ledger(files, txn, bl, classified, added)).write.mode("append").partitionBy("load_id").parquet(wh.path("ledger"))
+    return _commit(wh, marks, load_id)
 
 
 def report_inputs(wh: Warehouse, days: tuple[dt.date, dt.date] | None = None) -> fraud.ReportInputs:
@@ -294,18 +401,26 @@ def report_inputs(wh: Warehouse, days: tuple[dt.date, dt.date] | None = None) ->
     if blacklist is None:
         blacklist = spark.createDataFrame([], "passport_num string, entry_dt timestamp_ntz")
     return fraud.ReportInputs(
-        fact=wh.days(*days) if days else wh.latest_day(), terminals=wh.history(TERMINALS.name),
+        fact=wh.days(*days) if days else wh.latest_day(), terminals=_history(wh, TERMINALS.name),
         cards=_current(wh, "cards"), accounts=_current(wh, "accounts"),
         clients=_current(wh, "clients"), blacklist=blacklist)
 
 
+def _history(wh: Warehouse, name: str) -> DataFrame:
+    """A history, empty before anything was loaded into it."""
+    history = wh.history(name)
+    if history is None:
+        history = wh.spark.createDataFrame([], history_schema(next(spec for spec in DIMENSIONS if spec.name == name)))
+    return history
+
+
 def _current(wh: Warehouse, name: str) -> DataFrame:
     """The current state of a source dimension as the report reads it, from its history.
 
     The card's change time is kept as ``update_dt`` so that the card choice can prefer the
     latest changed row, as it does on the source table.
     """
-    live = wh.history(name).where((F.col("effective_to") == ts_lit(OPEN_END))
+    live = _history(wh, name).where((F.col("effective_to") == ts_lit(OPEN_END))
                                   & (F.col("deleted_flg") == "N"))
     if name == "cards":
         return live.select("card_num", "account", F.col("effective_from").alias("update_dt"),
@@ -354,7 +469,8 @@ def append_report(spark: SparkSession, warehouse: str, run_ts: dt.datetime) -> D
     rows = fraud.fraud_report(report_inputs(wh), run_ts=run_ts).where(F.col("event_dt") > ts_lit(mark))
     run_id = _new_run_id()
     _write_mart(wh, rows, run_id)
-    new_mark = _max_ts(Warehouse(spark, warehouse).mart(), "event_dt")
+    mart = wh.mart()  # still without files if no report ever had rows
+    new_mark = None if mart is None else _max_ts(mart, "event_dt")
     new_mark = max(mark, new_mark) if new_mark else mark
     spark.createDataFrame([(REPORT_TABLE, new_mark, run_id)],
                           "table_name string, last_update_dt timestamp_ntz, run_id string") \
@@ -382,6 +498,13 @@ def daily_increment(spark: SparkSession, root: str) -> DataFrame:
                         Sources.from_tables(spark, root))
 
 
+def load_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed file into a new warehouse, as the daily runs would; returns the load ledger."""
+    warehouse = scratch_path(spark, "bankwatch-warehouse", uuid.uuid4().hex)
+    load_pending(spark, warehouse, FeedBatch.from_tables(spark, root), landed_only=True)
+    return Warehouse(spark, warehouse).ledger()
+
+
 def watermark_history(batch: FeedBatch, sources: Sources) -> DataFrame:
     """The per-table watermarks after each load date, computed without running the loads.
 

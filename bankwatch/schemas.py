@@ -68,5 +68,15 @@ CLIENTS = DimensionSpec("clients", ("client_id",),
 SOURCE_DIMENSIONS = (CARDS, ACCOUNTS, CLIENTS)
 DIMENSIONS = (TERMINALS,) + SOURCE_DIMENSIONS
 
+# The attributes that are not text.
+TIME_ATTRIBUTES = ("valid_to", "date_of_birth", "passport_valid_to")
+
+
+def history_schema(spec: DimensionSpec) -> str:
+    """The columns of a dimension's history."""
+    attributes = [f"{c} {'timestamp_ntz' if c in TIME_ATTRIBUTES else 'string'}" for c in spec.columns]
+    return ", ".join([*attributes, "effective_from timestamp_ntz", "effective_to timestamp_ntz", "deleted_flg string"])
+
+
 HISTORY_COLUMNS = ("effective_from", "effective_to", "deleted_flg")
 REPORT_COLUMNS = ("event_dt", "passport_num", "fio", "phone", "event_type", "report_dt")

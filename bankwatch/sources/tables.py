@@ -26,10 +26,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or None where nothing was written yet; any other failure is raised."""
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet table, or None where nothing was written yet; any other failure is raised.
+
+    With its schema given, no file is opened before the table is used.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

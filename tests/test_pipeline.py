@@ -90,6 +90,8 @@ def test_retry_after_failure_adds_and_loses_nothing(spark, root, scratch):
     wh = pipeline.Warehouse(spark, scratch)
     assert wh.committed() == []
     assert wh.history("terminals") is None
+    assert wh.fact("transactions") is None and wh.fact("passport_blacklist") is None
+    assert pipeline.append_report(spark, scratch, dt.datetime(2026, 3, 17, 10, 5)).count() == 0
     control = pipeline.load_pending(spark, scratch, batch, sources)
     assert rows(control) == rows(pipeline.daily_increment(spark, root))
     assert rows(wh.fact("transactions").select(*feeds.FACT_COLUMNS)) == \
