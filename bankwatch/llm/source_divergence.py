@@ -14,8 +14,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count, groupby, repeat
-from operator import itemgetter
+from itertools import chain, count, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -88,33 +87,38 @@ def _index(shards: int):
 class _Run:
     """A spilled run of a shard: its terms in order, and what it knows of each."""
 
-    def __init__(self, row: dict):
-        self.terms, self.names = row["terms"], row["sources"]
-        self.starts = np.searchsorted(row["term"], np.arange(len(self.terms) + 1)).tolist()
-        self.source, self.occurrences = row["source"], row["occurrences"]
-        self.documents = np.add.reduceat(np.array(row["documents"]), self.starts[:-1]).tolist()
+    def __init__(self, table: pa.Table, row: int):
+        self.terms, self.names = (table.column(name)[row].as_py() for name in ("terms", "sources"))
+        term, self.source, self.occurrences, documents = (
+            table.column(name)[row].values.to_numpy() for name in ("term", "source", "occurrences", "documents"))
+        self.starts = np.searchsorted(term, np.arange(len(self.terms) + 1))
+        self.documents = np.add.reduceat(documents, self.starts[:-1]).tolist()
 
-    def postings(self, term: int) -> Iterator[tuple[str, int]]:
+    def add_to(self, total: Counter[str], term: int) -> None:
         for i in range(self.starts[term], self.starts[term + 1]):
-            yield self.names[self.source[i]], self.occurrences[i]
+            total[self.names[self.source[i]]] += int(self.occurrences[i])
 
 
 def _merge(least: int):
     def merge(table: pa.Table) -> pa.Table:
         """Merge the runs of a shard; keep the terms that enough documents have."""
-        runs = [_Run(row) for row in table.to_pylist()]
-        merged = heapq.merge(*(zip(run.terms, repeat(i), count()) for i, run in enumerate(runs)))
+        runs = [_Run(table, row) for row in range(len(table))]
         terms, sources, counts = [], [], []
-        for term, places in groupby(merged, key=itemgetter(0)):
-            places = [(runs[i], at) for _, i, at in places]
-            if sum(run.documents[at] for run, at in places) >= least:
+        last, found, places = b"", 0, []
+        end = [(b"", 0, 0, 0)]
+        for place in chain(heapq.merge(*(zip(run.terms, run.documents, repeat(i), count()) for i, run in enumerate(runs))), end):
+            if place[0] == last:
+                found += place[1]
+                places.append(place)
+                continue
+            if found >= least:
                 total: Counter[str] = Counter()
-                for run, at in places:
-                    for source, n in run.postings(at):
-                        total[source] += n
-                terms.append(term.decode("utf-8", "surrogatepass"))
+                for _, _, i, at in places:
+                    runs[i].add_to(total, at)
+                terms.append(last.decode("utf-8", "surrogatepass"))
                 sources.append(list(total))
                 counts.append(list(total.values()))
+            last, found, places = place[0], place[1], [place]
         return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(terms), pa.string()), "term": pa.array(terms, pa.string()),
                          "sources": pa.array(sources, pa.list_(pa.string())), "counts": pa.array(counts, pa.list_(pa.int64()))})
 
