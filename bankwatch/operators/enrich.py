@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankwatch.functions import change_time, full_name, ts_lit
@@ -48,19 +48,27 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
     return prof.select(*PROFILE_COLUMNS)
 
 
+def _year(time: Column) -> Column:
+    """A time's calendar year; all times after the current year count as in it."""
+    return F.least(F.year(time), F.year(F.current_date()))
+
+
 def enrich_as_of(fact: DataFrame, profiles: DataFrame, terminals: DataFrame) -> DataFrame:
     """Operations with their profile and the undeleted terminal version valid at ``trans_date``.
 
-    The terminal join keeps its equality key, so it stays a hash or sort-merge join (broadcast
-    at run time when the history is small; AQE splits the partition of a very busy terminal).
+    The join is on the terminal and the year, with a version listed under each year that it touches. An
+    operation so meets the versions of one year, however long the history grows. It stays a hash or
+    sort-merge join (broadcast at run time when the history is small; AQE splits the partition of a
+    very busy terminal).
     """
     versions = terminals.where(F.col("deleted_flg") == "N").select(
         F.col("terminal_id").alias("_tid"), "terminal_city",
-        F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"))
+        F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"),
+        F.explode(F.sequence(_year(F.col("effective_from")), _year(F.col("effective_to")))).alias("_in"))
     ops = fact.join(profiles, fact["card_num"] == profiles["card_key"], "inner").drop("card_key")
-    cond = ((ops["terminal"] == versions["_tid"]) & (versions["_from"] <= ops["trans_date"])
-            & (ops["trans_date"] <= versions["_to"]))
-    return (ops.join(versions, cond, "inner").drop("_tid", "_from", "_to")
+    cond = ((ops["terminal"] == versions["_tid"]) & (_year(ops["trans_date"]) == versions["_in"])
+            & (versions["_from"] <= ops["trans_date"]) & (ops["trans_date"] <= versions["_to"]))
+    return (ops.join(versions, cond, "inner").drop("_tid", "_from", "_to", "_in")
             .withColumn("day", F.to_date("trans_date")))
 
 

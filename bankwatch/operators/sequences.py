@@ -10,6 +10,9 @@ The window runs per bucket, and the rows at bucket edges are repaired from a sma
 summary: the last three operations before the bucket, the first one after it, and the number of
 operations in earlier buckets. The result is exactly that of one window over the whole group.
 Ordinary groups form a single bucket and take the plain window.
+
+The counts and summaries read the operations again, a few columns of all and the rest of busy groups
+only. Pass a written table, so that this repeats a scan and not the joins before it.
 """
 
 from __future__ import annotations
@@ -25,32 +28,25 @@ from bankwatch.functions import seconds_between
 HOT_GROUP_ROWS = 1_000_000
 BUCKET_SECONDS = 60
 
-CARD = ("day", "card_num")
-CLIENT = ("day", "client_id")
+DAY = ("day",)
+CARD, CLIENT = "card_num", "client_id"
 # Values of the previous operations, and of the next one, that the rules read.
 PREV_FIELDS = {"trans_id": "trans_id", "trans_date": "trans_date", "result": "oper_result", "amt": "amt"}
 NEXT_FIELDS = {"trans_id": "trans_id", "trans_date": "trans_date", "city": "terminal_city"}
 LAGS = 3
 
 
-def card_window(tie: Sequence[str] = ()):
-    return Window.partitionBy(*CARD).orderBy("trans_date", "trans_id", *tie)
-
-
-def client_window(tie: Sequence[str] = ()):
-    return Window.partitionBy(*CLIENT).orderBy("trans_date", "trans_id", *tie)
-
-
-def bucketed(ops: DataFrame, group: Sequence[str], hot_rows: int, bucket_seconds: int) -> DataFrame:
+def bucketed(ops: DataFrame, group: Sequence[str], hot_rows: int, bucket_seconds: int,
+             base: DataFrame | None = None) -> DataFrame:
     """Adds ``_hot`` (the group has more than ``hot_rows`` rows) and ``_bucket`` (0 unless hot).
 
     Buckets follow ``trans_date``, so their order agrees with the operations' order. The hot
-    groups are few (at most rows / ``hot_rows``), which bounds the broadcast list.
+    groups are few (at most rows / ``hot_rows``), which bounds the broadcast list. ``base`` has the same
+    rows as ``ops`` and is what the counts read.
     """
-    group = list(group)
-    counts = ops.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (ops if base is None else base).groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > hot_rows).select(*group, F.lit(True).alias("_hot"))
-    flagged = ops.join(F.broadcast(hot), group, "left").withColumn(
+    flagged = ops.join(F.broadcast(hot), list(group), "left").withColumn(
         "_hot", F.coalesce(F.col("_hot"), F.lit(False)))
     since_midnight = F.timestamp_diff("SECOND", F.col("day").cast("timestamp_ntz"), F.col("trans_date"))
     bucket = F.when(F.col("_hot"), F.floor(since_midnight / bucket_seconds)).otherwise(F.lit(0))
@@ -66,52 +62,59 @@ def _in_bucket(group: Sequence[str], tie: Sequence[str]):
 
 
 def with_client_sequence(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS,
-                         bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds ``seq_no``: the operation's place among its client's operations of the day."""
-    columns = ops.columns
-    w, _ = _in_bucket(CLIENT, tie)
-    x = bucketed(ops, CLIENT, hot_rows, bucket_seconds).withColumn("_rn", F.row_number().over(w))
-    sizes = (x.where(F.col("_hot")).groupBy(*CLIENT, "_bucket").agg(F.max("_rn").alias("_size"))
+                         bucket_seconds: int = BUCKET_SECONDS, within: Sequence[str] = DAY) -> DataFrame:
+    """Adds ``seq_no``: the operation's place among its client's operations of the day.
+
+    ``within`` has the columns that a sequence stays within, ``day`` among them.
+    """
+    columns, group = ops.columns, [*within, CLIENT]
+    w, _ = _in_bucket(group, tie)
+    x = bucketed(ops, group, hot_rows, bucket_seconds)
+    sizes = (x.where(F.col("_hot")).groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
              .withColumn("_offset", F.sum("_size").over(
-                 Window.partitionBy(*CLIENT).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+                 Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
              .drop("_size"))
-    x = x.join(sizes, [*CLIENT, "_bucket"], "left")
+    x = x.withColumn("_rn", F.row_number().over(w)).join(sizes, [*group, "_bucket"], "left")
     seq = (F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
     return x.select(*columns, seq.alias("seq_no"))
 
 
 def with_card_neighbours(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS,
-                         bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                         bucket_seconds: int = BUCKET_SECONDS, within: Sequence[str] = DAY,
+                         base: DataFrame | None = None) -> DataFrame:
     """Adds the card's next operation and its three previous ones within the day.
 
     Columns: ``next_trans_id``, ``next_trans_date``, ``next_city``, ``gap_seconds`` and, for
     i = 1..3, ``prev{i}_trans_id``, ``prev{i}_trans_date``, ``prev{i}_result``, ``prev{i}_amt``;
-    ``span_seconds`` is the time since the third previous operation.
+    ``span_seconds`` is the time since the third previous operation. ``base`` has the same operations
+    as ``ops``, before columns were added to them; the counts and summaries read it.
     """
-    columns = ops.columns
-    w, whole = _in_bucket(CARD, tie)
+    columns, group = ops.columns, [*within, CARD]
+    base = ops if base is None else base
+    w, whole = _in_bucket(group, tie)
     local = [F.lead(src).over(w).alias(f"_next_{name}") for name, src in NEXT_FIELDS.items()]
     for i in range(1, LAGS + 1):
         local += [F.lag(src, i).over(w).alias(f"_prev{i}_{name}") for name, src in PREV_FIELDS.items()]
-    x = bucketed(ops, CARD, hot_rows, bucket_seconds).select(
-        "*", *local, F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt"))
+    places = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt")]
+    x = bucketed(ops, group, hot_rows, bucket_seconds, base).select("*", *local, *places)
 
     # Edges of the hot groups' buckets: the first row, and the last LAGS rows.
     rn, cnt = F.col("_rn"), F.col("_cnt")
     head = F.struct(*[F.col(src).alias(name) for name, src in NEXT_FIELDS.items()])
     tail = F.struct(rn.alias("_rn"), *[F.col(src).alias(name) for name, src in PREV_FIELDS.items()])
-    edges = (x.where(F.col("_hot") & ((rn == 1) | (rn > cnt - LAGS)))
-             .groupBy(*CARD, "_bucket")
+    edges = (bucketed(base, group, hot_rows, bucket_seconds).where(F.col("_hot")).select("*", *places)
+             .where((rn == 1) | (rn > cnt - LAGS))
+             .groupBy(*group, "_bucket")
              .agg(F.max(F.when(rn == 1, head)).alias("_head"),
                   F.sort_array(F.collect_list(F.when(rn > cnt - LAGS, tail))).alias("_tail")))
-    by_bucket = Window.partitionBy(*CARD).orderBy("_bucket")
+    by_bucket = Window.partitionBy(*group).orderBy("_bucket")
     # Every bucket holds at least one row, so the LAGS rows before a bucket lie in the LAGS
     # buckets before it.
-    edges = edges.select(*CARD, "_bucket",
+    edges = edges.select(*group, "_bucket",
                          F.lead("_head").over(by_bucket).alias("_after"),
                          F.flatten(F.collect_list("_tail").over(by_bucket.rowsBetween(-LAGS, -1)))
                          .alias("_before"))
-    x = x.join(edges, [*CARD, "_bucket"], "left")
+    x = x.join(edges, [*group, "_bucket"], "left")
 
     def prev(i: int, name: str) -> Column:
         # Counted from the end of the rows before the bucket: -1 is the one just before it.
@@ -130,6 +133,6 @@ def with_card_neighbours(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int
 
 
 def with_sequences(ops: DataFrame, tie: Sequence[str] = (), hot_rows: int = HOT_GROUP_ROWS,
-                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    return with_card_neighbours(with_client_sequence(ops, tie, hot_rows, bucket_seconds), tie,
-                                hot_rows, bucket_seconds)
+                   bucket_seconds: int = BUCKET_SECONDS, within: Sequence[str] = DAY) -> DataFrame:
+    numbered = with_client_sequence(ops, tie, hot_rows, bucket_seconds, within)
+    return with_card_neighbours(numbered, tie, hot_rows, bucket_seconds, within, base=ops)

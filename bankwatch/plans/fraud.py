@@ -7,6 +7,7 @@ feed and source tables of a folder; the daily pipeline passes its written tables
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from bankwatch.functions import date_lit
 from bankwatch.operators import enrich, fraud, sequences
 from bankwatch.plans import dimensions, feeds, terminals
 from bankwatch.schemas import ACCOUNTS, AMOUNT_GUESSING, CARDS, CITY_CHANGE, CLIENTS, REJECT
+from bankwatch.session import scratch_path
 
 # The run time stamped on report rows, and the day a single-day rerun rebuilds.
 REPORT_RUN_TS = dt.datetime(2026, 3, 17, 10, 5, 0)
@@ -76,9 +78,16 @@ def enriched(inputs: ReportInputs, days="all", versions: str = "as_of") -> DataF
     return enrich.enrich_as_of(ops, inputs.profiles(), inputs.terminals)
 
 
+def written(ops: DataFrame) -> DataFrame:
+    """The same rows from a table in the shared folder: sequences read their operations several times."""
+    path = scratch_path(ops.sparkSession, "bankwatch-operations", uuid.uuid4().hex)
+    ops.write.parquet(path)
+    return ops.sparkSession.read.schema(ops.schema).parquet(path)
+
+
 def sequenced(inputs: ReportInputs, days="all", versions: str = "as_of") -> DataFrame:
     tie = ("version_from",) if versions == "all" else ()
-    return sequences.with_sequences(enriched(inputs, days, versions), tie)
+    return sequences.with_sequences(written(enriched(inputs, days, versions)), tie)
 
 
 def fraud_events(inputs: ReportInputs, days="latest", versions: str = "as_of",
@@ -134,18 +143,19 @@ def latest_day_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def client_daily_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each client's operations of a day numbered across all their cards."""
-    ops = sequences.with_client_sequence(enriched(inputs_from_tables(spark, root)))
+    ops = sequences.with_client_sequence(written(enriched(inputs_from_tables(spark, root)).select("trans_id", "client_id", "day", "trans_date")))
     return ops.select("trans_id", "client_id", "day", "seq_no")
 
 
 def first_operation_per_client(spark: SparkSession, root: str) -> DataFrame:
     """Each client's first operation of each day."""
-    ops = sequences.with_client_sequence(enriched(inputs_from_tables(spark, root)))
+    ops = sequences.with_client_sequence(written(enriched(inputs_from_tables(spark, root)).select("trans_id", "client_id", "day", "trans_date")))
     return ops.where(F.col("seq_no") == 1).select("day", "client_id", "trans_id", "trans_date")
 
 
 def _card_ops(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.with_card_neighbours(enriched(inputs_from_tables(spark, root)))
+    ops = enriched(inputs_from_tables(spark, root)).select("trans_id", "card_num", "day", "trans_date", "amt", "oper_result", "terminal_city")
+    return sequences.with_card_neighbours(written(ops))
 
 
 def card_next_operation(spark: SparkSession, root: str) -> DataFrame:

@@ -32,10 +32,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankwatch.functions import change_time, date_lit, file_date, seconds_between, ts_lit
+from bankwatch.functions import change_time, date_lit, file_date, ts_lit
 from bankwatch.operators import enrich, parsing
 from bankwatch.operators import fraud as rules
 from bankwatch.operators.incremental import new_rows
+from bankwatch.operators.sequences import with_sequences
 from bankwatch.operators.source_history import apply_state
 from bankwatch.plans import dimensions, feeds, fraud, terminals
 from bankwatch.plans.ledger import load_ledger, run_after
@@ -576,12 +577,15 @@ def report_replay(spark: SparkSession, root: str) -> DataFrame:
     to_as_of = F.when(F.col("_to") >= load_ts, ts_lit(OPEN_END)).otherwise(F.col("_to"))
     ops = ops.join(versions, (ops["terminal"] == versions["_tid"]) & (F.col("_from") <= load_ts)
                    & (F.col("_from") <= F.col("trans_date")) & (F.col("trans_date") <= to_as_of), "inner")
-    # Windows per load date as well as per day, card or client.
-    seq = _with_load_date_windows(ops.withColumn("day", F.col("_day")))
+    # Sequences per load date as well as per day, card or client.
+    ops = ops.select("load_date", F.col("_day").alias("day"), "trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal_city",
+                     "client_id", "valid_to", "entry_dt", "passport_num", "passport_valid_to", "fio", "phone")
+    seq = with_sequences(fraud.written(ops), within=("load_date", "day"))
     events = rules.label_events(seq, rules.rule_hits())
     run_ts = (F.col("load_date") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz") + F.expr("INTERVAL 10 HOURS 5 MINUTES")
-    events = events.select(F.col("trans_date").alias("event_dt"), "passport_num", "fio", "phone",
-                           "event_type", run_ts.alias("report_dt"), "load_date")
+    # Written, as the marks and the result both read them.
+    events = fraud.written(events.select(F.col("trans_date").alias("event_dt"), "passport_num", "fio", "phone",
+                                         "event_type", run_ts.alias("report_dt"), "load_date"))
     per_date = events.groupBy("load_date").agg(F.max("event_dt").alias("_max_event"))
     before = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = (dates.join(F.broadcast(per_date), "load_date", "left")
@@ -594,22 +598,6 @@ def report_replay(spark: SparkSession, root: str) -> DataFrame:
             .select("event_dt", "passport_num", "fio", "phone", "event_type", "report_dt"))
 
 
-def _with_load_date_windows(ops: DataFrame) -> DataFrame:
-    """The card and client sequences, with the load date added to every window partition."""
-    card = Window.partitionBy("load_date", "day", "card_num").orderBy("trans_date", "trans_id")
-    client = Window.partitionBy("load_date", "day", "client_id").orderBy("trans_date", "trans_id")
-    cols = [F.row_number().over(client).alias("seq_no"),
-            F.lead("trans_date").over(card).alias("next_trans_date"),
-            F.lead("terminal_city").over(card).alias("next_city")]
-    for i in (1, 2, 3):
-        cols += [F.lag("trans_date", i).over(card).alias(f"prev{i}_trans_date"),
-                 F.lag("oper_result", i).over(card).alias(f"prev{i}_result"),
-                 F.lag("amt", i).over(card).alias(f"prev{i}_amt")]
-    return (ops.select("*", *cols)
-            .withColumn("gap_seconds", seconds_between("trans_date", "next_trans_date"))
-            .withColumn("span_seconds", seconds_between("prev3_trans_date", "trans_date")))
-
-
 def incremental_report(spark: SparkSession, root: str) -> DataFrame:
     """Every row the daily report appends when run after each load date."""
     return report_replay(spark, root)
