@@ -354,33 +354,46 @@ def load_pending(spark: SparkSession, warehouse: str, batch: FeedBatch, sources:
     def quarantine(feed: str, rejects: DataFrame):
         tag(rejects).write.mode("append").partitionBy("load_id").parquet(wh.path("rejects", feed))
 
-    # Transactions: quarantine, then append first deliveries the fact lacks.
     txn = parsing.classify_transaction_lines(batch.txn_lines)
-    quarantine("transactions", parsing.transaction_rejects(txn))
-    first = feeds.transactions_fact_from(parsing.valid_transactions(txn).join(runs, "file_name"), True, ("loaded_at", *feeds.DELIVERY_ORDER))
-    _append_fact(wh, "transactions", first.select(*feeds.FACT_COLUMNS, "file_name"), "trans_id", load_id, partition="day")
-
-    # Passport blacklist: first listing of each passport the fact lacks.
     bl = parsing.classify_blacklist_rows(batch.blacklist_rows)
-    quarantine("passport_blacklist", parsing.blacklist_rejects(bl))
-    first = feeds.blacklist_fact_from(parsing.valid_blacklist(bl).join(runs, "file_name"), True, ("loaded_at", *feeds.LISTING_ORDER))
-    _append_fact(wh, "passport_blacklist", first.select("passport_num", "entry_dt", "file_name"), "passport_num", load_id)
-
-    # Terminals: the pending full snapshots, in date order, against the committed history.
-    tmark = marks["terminals"]
     classified = parsing.classify_terminal_rows(batch.terminal_rows)
-    stale = F.col("reason").isNull() & (F.col("snapshot_date").cast("timestamp_ntz") <= ts_lit(tmark))
-    term = classified.withColumn("reason", F.when(stale, F.lit("stale_snapshot")).otherwise(F.col("reason")))
-    quarantine("terminals", parsing.terminal_rejects(term))
-    calendar = parsing.snapshot_calendar(batch.terminal_rows).where(F.col("snapshot_ts") > ts_lit(tmark))
-    if not calendar.isEmpty():
-        update = terminals.terminal_update(parsing.staged_terminals(term), calendar,
-                                           history=wh.history(TERMINALS.name))
+    tmark = marks["terminals"]
+
+    def load_transactions() -> dict:
+        """Append first deliveries the fact lacks."""
+        first = feeds.transactions_fact_from(parsing.valid_transactions(txn).join(runs, "file_name"), True, ("loaded_at", *feeds.DELIVERY_ORDER))
+        _append_fact(wh, "transactions", first.select(*feeds.FACT_COLUMNS, "file_name"), "trans_id", load_id, partition="day")
+        return {}
+
+    def load_blacklist() -> dict:
+        """Append the first listing of each passport the fact lacks."""
+        first = feeds.blacklist_fact_from(parsing.valid_blacklist(bl).join(runs, "file_name"), True, ("loaded_at", *feeds.LISTING_ORDER))
+        _append_fact(wh, "passport_blacklist", first.select("passport_num", "entry_dt", "file_name"), "passport_num", load_id)
+        return {}
+
+    def load_terminals() -> dict:
+        """Apply the pending full snapshots, in date order, to the committed history."""
+        stale = F.col("reason").isNull() & (F.col("snapshot_date").cast("timestamp_ntz") <= ts_lit(tmark))
+        term = classified.withColumn("reason", F.when(stale, F.lit("stale_snapshot")).otherwise(F.col("reason")))
+        quarantine("terminals", parsing.terminal_rejects(term))
+        calendar = parsing.snapshot_calendar(batch.terminal_rows).where(F.col("snapshot_ts") > ts_lit(tmark))
+        latest = _max_ts(calendar, "snapshot_ts")
+        if latest is None:
+            return {}
+        update = terminals.terminal_update(parsing.staged_terminals(term), calendar, history=wh.history(TERMINALS.name))
         _write_history(wh, TERMINALS.name, update.touched, load_id)
-        marks["terminals"] = max(tmark, _max_ts(calendar, "snapshot_ts"))
+        return {"terminals": max(tmark, latest)}
 
+    steps = [load_transactions, load_blacklist, load_terminals,
+             lambda: quarantine("transactions", parsing.transaction_rejects(txn)),
+             lambda: quarantine("passport_blacklist", parsing.blacklist_rejects(bl))]
     if sources is not None:
-        marks |= load_sources(wh, sources, marks, load_id)
+        before = dict(marks)
+        steps.append(lambda: load_sources(wh, sources, before, load_id))
+    # The steps write different tables, so they run side by side; the first failure ends the load.
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for new_marks in pool.map(lambda step: step(), steps):
+            marks |= new_marks or {}
 
     # Ledger, then the control rows that commit the load.
     added = None
