@@ -38,10 +38,11 @@ def operations(spark, *rows):
 
 def test_the_version_valid_at_the_operation_is_joined(spark, tables):
     fact = operations(spark, ("before", EDGE - dt.timedelta(seconds=1), "1", "T"), ("at", EDGE, "1", "T"),
-                      ("deleted", EDGE, "1", "X"), ("live", EARLY, "1", "X"))
+                      ("deleted", EDGE, "1", "X"), ("live", EARLY, "1", "X"),
+                      ("years later", D(2028, 6, 1), "1", "T"), ("far ahead", D(2900, 1, 1), "1", "T"), ("too early", D(2020, 1, 1), "1", "T"))
     profiles = card_profiles(tables["cards"], tables["accounts"], tables["clients"])
     got = {r.trans_id: r.terminal_city for r in enrich_as_of(fact, profiles, tables["terminals"]).collect()}
-    assert got == {"before": "Old", "at": "New", "live": "Shut"}
+    assert got == {"before": "Old", "at": "New", "live": "Shut", "years later": "New", "far ahead": "New"}
 
 
 def test_every_missing_link_has_its_reason(spark, tables):
