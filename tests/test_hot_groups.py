@@ -31,3 +31,18 @@ def test_every_group_split_matches_the_sql(spark, root, bucket_seconds):
     }
     for sql, df in checks.items():
         assert diff(df, con, sql) is None
+
+
+def test_groups_are_counted_only_where_a_range_can_hold_a_busy_one(spark):
+    ops = spark.range(1000).selectExpr("CASE WHEN id < 30 THEN 'busy' ELSE string(id) END AS card_num", "date'2026-03-01' AS day")
+    busy = sequences.busy_groups(ops, ["day", "card_num"], 20)
+    assert [r["card_num"] for r in busy.collect()] == ["busy"]
+    plan = busy._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
+def test_events_carry_the_holders_texts_of_their_own_profile(spark):
+    profiles = spark.createDataFrame([("c1", "p1", "A", "1"), ("c2", None, "B", "2")], "card_key string, passport_num string, fio string, phone string")
+    brief, holders = fraud.numbered(profiles)
+    assert brief.columns == ["card_key", "profile"]
+    assert sorted(map(tuple, brief.join(holders, "profile").drop("profile").collect())) == [("c1", "p1", "A", "1"), ("c2", None, "B", "2")]
