@@ -19,7 +19,9 @@ def operations_after_deletion(spark: SparkSession, root: str) -> DataFrame:
 
 def violations_hidden_by_renewal(spark: SparkSession, root: str) -> DataFrame:
     """First operations of a client's day after an expiry that a later renewal hides from the report."""
-    operations = sequences.with_client_sequence(fraud.written(fraud.enriched(fraud.inputs_from_tables(spark, root))))
+    enriched = fraud.enriched(fraud.inputs_from_tables(spark, root)).select(
+        "trans_id", "trans_date", "day", "client_id", "account", "valid_to", "passport_valid_to")
+    operations = sequences.with_client_sequence(fraud.written(enriched))
     return source_audits.hidden_by_renewal(
         operations.where(F.col("seq_no") == 1),
         *(dimensions.history_over_loads(spark, root, spec) for spec in (ACCOUNTS, CLIENTS)))
