@@ -83,3 +83,11 @@ def test_each_load_reevaluates_the_days_it_affects(spark, scratch):
     # A changed contract concerns every day of the card.
     load(spark, scratch, source=sources(spark, at(2)))
     assert refreshed(spark, scratch) == ([("3a", expired, "raised")], [1, 3])
+
+
+def test_a_warehouse_kept_as_it_is_hides_later_loads(spark, scratch):
+    load(spark, scratch, [operation("1", at(1), "c1", "t1")])
+    kept = pipeline.Warehouse(spark, scratch).as_now()
+    load(spark, scratch, [operation("2", at(2), "c1", "t1")])
+    assert [r["trans_id"] for r in kept.fact("transactions").collect()] == ["1"]
+    assert pipeline.Warehouse(spark, scratch).fact("transactions").count() == 2
