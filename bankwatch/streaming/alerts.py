@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankwatch.operators import parsing
 from bankwatch.plans import feeds
-from bankwatch.plans.fraud import ReportInputs, fraud_events
+from bankwatch.plans.fraud import ReportInputs, fraud_events, written
 from bankwatch.streaming.ingest import ANY_AGE, _append, _read, _start, ingest_transaction_batch, transaction_stream
 
 ALERT_COLUMNS = ("trans_id", "event_type", "event_dt", "card_num", "passport_num", "fio", "phone")
@@ -55,6 +55,9 @@ def start_fraud_alerts(spark: SparkSession, folder: str, store: str, checkpoint:
     ``reference`` holds the other warehouse tables (terminal history, cards, accounts, clients,
     blacklist) as loaded; its ``fact`` is ignored and replaced by the ingested operations.
     """
+    # Every batch reads these, so they are worked out once for each start.
+    reference = replace(reference, terminals=written(reference.terminals), blacklist=written(reference.blacklist))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ingest_transaction_batch(batch, batch_id, store)
         days = touched_days(parsing.valid_transactions(classified), store, batch_id)
