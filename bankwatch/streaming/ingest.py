@@ -58,15 +58,28 @@ def _limits(reader, max_files_per_trigger: int | None, max_file_age: str):
     return reader.option("maxFileAge", max_file_age)
 
 
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings whose streams look up the files of a batch in a few tasks.
+
+    By default Spark starts a task for each file, which takes longer than reading it when files are small.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
+    return own
+
+
 def transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                        max_file_age: str = ANY_AGE) -> DataFrame:
-    reader = _limits(csv_options(spark.readStream), max_files_per_trigger, max_file_age)
+    reader = _limits(csv_options(reading_session(spark).readStream), max_files_per_trigger, max_file_age)
     return with_file_position(reader.csv(folder))
 
 
 def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                     max_file_age: str = ANY_AGE) -> DataFrame:
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = (reading_session(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.xlsx"))
     return _limits(reader, max_files_per_trigger, max_file_age).load(folder)
 
