@@ -47,6 +47,6 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (rows.join(splits, ["file_name", "_block"], "inner")
+    return (rows.join(F.broadcast(splits), ["file_name", "_block"], "inner")
             .select(*TRANSACTION_FILE_COLUMNS, "file_name",
                     (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no")))

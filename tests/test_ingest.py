@@ -1,5 +1,6 @@
 import os
 
+from bankwatch.sources import delimited
 from bankwatch.streaming import ingest
 
 HEADER = "trans_id;trans_date;amount;card_num;oper_type;oper_result;terminal\n"
@@ -26,3 +27,11 @@ def test_files_of_a_stream_are_looked_up_in_few_tasks(spark, scratch):
 
     ingest._start(ingest.transaction_stream(spark, scratch), handle, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert tasks == [(60, str(spark.sparkContext.defaultParallelism))]
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, scratch):
+    with open(os.path.join(scratch, "transactions_01032026.txt"), "w") as fh:
+        fh.write(HEADER + "".join(f"t{i};2026-03-01 10:00:00;5;c;PAYMENT;SUCCESS;P1\n" for i in range(1, 6)))
+    lines = delimited.read_transaction_files(spark, scratch)
+    assert {(r["trans_id"], r["line_no"]) for r in lines.collect()} == {(f"t{i}", i) for i in range(1, 6)}
+    assert "strategy=broadcast" in lines._jdf.queryExecution().optimizedPlan().toString()
