@@ -46,3 +46,18 @@ def test_events_carry_the_holders_texts_of_their_own_profile(spark):
     brief, holders = fraud.numbered(profiles)
     assert brief.columns == ["card_key", "profile"]
     assert sorted(map(tuple, brief.join(holders, "profile").drop("profile").collect())) == [("c1", "p1", "A", "1"), ("c2", None, "B", "2")]
+
+
+def test_client_rules_order_only_operations_from_the_due_day_on(spark):
+    """Two clients, made up for the test: a contract of the first ends before the second day, nothing of the other does."""
+    terms = spark.createDataFrame([("c1", "u1", "2026-03-02"), ("c2", "u1", None), ("c3", "u2", None)], "card_num string, client_id string, valid_to string")
+    terms = terms.selectExpr("card_num", "client_id", *(f"CAST({c} AS TIMESTAMP_NTZ) {a}" for c, a in (("valid_to", "valid_to"), ("NULL", "entry_dt"), ("NULL", "passport_valid_to"))))
+    ops = (spark.range(72).selectExpr("string(id) trans_id", "TIMESTAMP_NTZ'2026-03-01 00:30:00' + make_dt_interval(0, id) trans_date",
+                                      "concat('c', 1 + id * 7 % 3) card_num", "10.0 amt", "'SUCCESS' oper_result", "string(id % 2) terminal_city")
+           .selectExpr("*", "to_date(trans_date) day").join(fraud.with_due_day(terms), "card_num"))
+    events = fraud.rule_events(ops)
+    whole = rules.label_events(sequences.with_sequences(ops), rules.rule_hits())
+    found = sorted(map(tuple, events.select("trans_id", "event_type").collect()))
+    assert found == sorted(map(tuple, whole.select("trans_id", "event_type").collect()))
+    assert [e for _, e in found].count("expired_contract") == 2
+    assert "due_from" in events._jdf.queryExecution().optimizedPlan().toString()
