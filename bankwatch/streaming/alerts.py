@@ -1,25 +1,27 @@
 """Fraud alerts raised as transaction files land.
 
 Every micro-batch first logs its deliveries (see ``ingest``). It then re-evaluates, in full,
-each calendar day the batch touched: the days of its own lines, and the earlier days of
-operations whose kept delivery it replaced. Rules only look within a day, so no other day can
-change. The alerts of those days are written as a new version of each day; readers take, per
-day, the latest version, so a late line can add an alert or withdraw one, and the final alerts
-equal the per-day backfill report. A replayed batch writes the same version again, and
-readers drop the repeated rows.
+each calendar day the batch touched: the days of its own operations, and the other days on which
+earlier deliveries of them lay. Rules only look within a day, so no other day can change. The
+alerts of those days are written as a new version of each day; readers take, per day, the latest
+version, so a late line can add an alert or withdraw one, and the final alerts equal the per-day
+backfill report. A replayed batch writes the same version again, and readers drop the repeated rows.
+
+An evaluation reads the deliveries of its days only. Of two deliveries on different days one counts, so
+operations delivered so are listed, and all their deliveries are read.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankwatch.operators import parsing
-from bankwatch.plans import feeds
-from bankwatch.plans.fraud import ReportInputs, fraud_events, written
+from bankwatch.operators import enrich
+from bankwatch.plans import feeds, fraud
 from bankwatch.streaming.ingest import ANY_AGE, _append, _read, _start, ingest_transaction_batch, transaction_stream
 
 ALERT_COLUMNS = ("trans_id", "event_type", "event_dt", "card_num", "passport_num", "fio", "phone")
@@ -27,46 +29,65 @@ ALERT_SCHEMA = ("day date, trans_id string, event_type string, event_dt timestam
                 "passport_num string, fio string, phone string")
 
 
-def touched_days(valid: DataFrame, store: str, batch_id: int) -> list:
-    """Days whose alerts may change because of this batch's valid lines."""
-    spark = valid.sparkSession
-    days = valid.select(F.to_date("trans_date").alias("day"))
+@dataclass
+class AlertInputs:
+    """What alerts read beside the operations, as written tables that every batch and restart shares."""
+
+    profiles: DataFrame   # card profiles, each with a number ``profile``
+    holders: DataFrame    # the holder's texts by that number
+    terminals: DataFrame  # terminal history
+
+    @classmethod
+    def of(cls, tables: fraud.ReportInputs) -> "AlertInputs":
+        """From the warehouse tables as loaded; their ``fact`` is ignored."""
+        profiles, holders = fraud.numbered(fraud.with_due_day(tables.profiles()))
+        return cls(profiles, holders, fraud.written(tables.terminals))
+
+
+def touched_days(spark: SparkSession, store: str, batch_id: int) -> list:
+    """Days whose alerts may change because of a logged batch; lists its operations that lay on other days before."""
     log = _read(spark, f"{store}/transaction_deliveries")
-    if log is not None:
-        before = feeds.transactions_fact_from(log.where(F.col("batch_id") < batch_id))
-        moved = before.join(valid.select("trans_id").distinct(), "trans_id", "left_semi")
-        days = days.unionByName(moved.select(F.to_date("trans_date").alias("day")))
+    if log is None:
+        return []
+    day = F.to_date("trans_date")
+    new = log.where(F.col("batch_id") == batch_id).select("trans_id", day.alias("day"))
+    before = log.where(F.col("batch_id") < batch_id).select("trans_id", day.alias("earlier_day"))
+    moved = before.join(new, "trans_id").where(F.col("earlier_day") != F.col("day")).select("trans_id", "earlier_day")
+    _append(moved, f"{store}/moved_operations", batch_id)
+    moved = spark.read.schema("trans_id string, earlier_day date, batch_id int").parquet(f"{store}/moved_operations")
+    days = new.select("day").union(moved.where(F.col("batch_id") == batch_id).select("earlier_day"))
     # One value per calendar day: a bounded list.
     return [r["day"] for r in days.distinct().collect()]
 
 
-def evaluate_days(reference: ReportInputs, fact: DataFrame, days: list) -> DataFrame:
-    ops = fact.where(F.to_date("trans_date").isin(days))
-    events = fraud_events(replace(reference, fact=ops), days="all")
-    return events.select(*ALERT_COLUMNS[:2], F.col("trans_date").alias("event_dt"),
-                         *ALERT_COLUMNS[3:], "day")
+def operations_of(spark: SparkSession, store: str, days: list) -> DataFrame:
+    """The ingested operations of some days, each as first delivered."""
+    log = _read(spark, f"{store}/transaction_deliveries")
+    moved = spark.read.schema("trans_id string, earlier_day date, batch_id int").parquet(f"{store}/moved_operations")
+    on_days = F.to_date("trans_date").isin(days)
+    elsewhere = log.where(~on_days).join(moved.select("trans_id"), "trans_id", "left_semi")
+    return feeds.transactions_fact_from(log.where(on_days).unionByName(elsewhere)).where(on_days)
 
 
-def start_fraud_alerts(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                       reference: ReportInputs, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, max_file_age: str = ANY_AGE) -> StreamingQuery:
-    """Stream transaction files and keep the alerts of every affected day current.
+def evaluate(reference: AlertInputs, operations: DataFrame, rules: Sequence[str] | None = None) -> DataFrame:
+    """The alerts of whole days of operations, by the rules given or by all."""
+    ops = enrich.enrich_as_of(operations, reference.profiles, reference.terminals).select(*fraud.RULE_COLUMNS)
+    events = fraud.rule_events(fraud.written(ops), labels=rules).join(reference.holders, "profile")
+    return events.select(*ALERT_COLUMNS[:2], F.col("trans_date").alias("event_dt"), *ALERT_COLUMNS[3:], "day")
 
-    ``reference`` holds the other warehouse tables (terminal history, cards, accounts, clients,
-    blacklist) as loaded; its ``fact`` is ignored and replaced by the ingested operations.
-    """
-    # Every batch reads these, so they are worked out once for each start.
-    reference = replace(reference, terminals=written(reference.terminals), blacklist=written(reference.blacklist))
 
+def start_fraud_alerts(spark: SparkSession, folder: str, store: str, checkpoint: str,
+                       reference: AlertInputs, max_files_per_trigger: int | None = None,
+                       available_now: bool = True, max_file_age: str = ANY_AGE,
+                       rules: Sequence[str] | None = None) -> StreamingQuery:
+    """Stream transaction files and keep the alerts of every affected day current, by the rules given or by all."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest_transaction_batch(batch, batch_id, store)
-        days = touched_days(parsing.valid_transactions(classified), store, batch_id)
-        classified.unpersist()
+        ingest_transaction_batch(batch, batch_id, store).unpersist()
+        session = batch.sparkSession
+        days = touched_days(session, store, batch_id)
         if not days:
             return
-        session = batch.sparkSession
-        fact = feeds.transactions_fact_from(session.read.parquet(f"{store}/transaction_deliveries"))
-        _append(evaluate_days(reference, fact, days), f"{store}/alerts", batch_id)
+        _append(evaluate(reference, operations_of(session, store, days), rules), f"{store}/alerts", batch_id)
         versions = session.createDataFrame([(d,) for d in days], "day date")
         _append(versions, f"{store}/alert_days", batch_id)
 
