@@ -20,6 +20,7 @@ from bankwatch.functions import (
 from bankwatch.operators import blacklist, fraud, sequences
 from bankwatch.operators.history import apply_changes, history_violations
 from bankwatch.plans import fraud as fraud_plans
+from bankwatch.plans import pipeline
 from bankwatch.schemas import OPEN_END
 from bankwatch.sources import landing
 from compare import data_root
@@ -321,3 +322,11 @@ def test_report_plan_has_no_python_no_cartesian_and_a_pruned_scan(spark):
     # The client scan reads only the columns the report needs.
     client_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "client_id" in line]
     assert client_scan and all("create_dt" not in line for line in client_scan)
+
+
+def test_load_dates_read_each_file_name_once(spark):
+    lines = one_column(spark, ["transactions_01032026.txt"] * 3 + ["transactions_99992026.txt"]).toDF("file_name")
+    dates = pipeline.load_dates(pipeline.FeedBatch(lines, lines, lines))
+    assert [r["load_date"] for r in dates.collect()] == [dt.date(2026, 3, 1)]
+    plan = dates._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" in plan and "regexp_extract" not in plan[plan.rindex("Aggregate ["):]  # below are the single rows
