@@ -174,5 +174,5 @@ def streamed_terminal_rows(spark: SparkSession, store: str) -> DataFrame:
 
 def streamed_terminal_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """One staged row per terminal and snapshot date, from every file landed so far."""
-    rows = streamed_terminal_rows(spark, store)
-    return parsing.staged_terminals(parsing.classify_terminal_rows(rows))
+    # Rows that a replayed batch logged again need no step of their own: one row is kept of each terminal and date.
+    return parsing.latest_terminals(_read(spark, f"{store}/terminal_rows"))

@@ -35,3 +35,15 @@ def test_numbering_lines_does_not_shuffle_them(spark, scratch):
     lines = delimited.read_transaction_files(spark, scratch)
     assert {(r["trans_id"], r["line_no"]) for r in lines.collect()} == {(f"t{i}", i) for i in range(1, 6)}
     assert "strategy=broadcast" in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_staged_terminals_are_read_with_one_shuffle(spark, scratch):
+    rows = [("terminals_02012026.xlsx", 1, "t1", "old"), ("terminals_02012026.xlsx", 2, "t1", "new"), ("terminals_02012026.xlsx", 3, None, "no id"),
+            ("terminals_03012026.xlsx", 1, "t1", "next day"), ("terminals.xlsx", 1, "t1", "no date")]
+    log = spark.createDataFrame(rows, "file_name string, row_no long, terminal_id string, terminal_city string")
+    for batch_id in (0, 0, 1):  # batches logged again
+        ingest._append(log.selectExpr("*", "'POS' AS terminal_type", "'a' AS terminal_address"), f"{scratch}/terminal_rows", batch_id)
+    staged = ingest.streamed_terminal_snapshots(spark, scratch)
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
+    assert sorted((r.update_dt.day, r.terminal_city) for r in staged.collect()) == [(2, "new"), (3, "next day")]
