@@ -7,13 +7,14 @@ alerts of those days are written as a new version of each day; readers take, per
 version, so a late line can add an alert or withdraw one, and the final alerts equal the per-day
 backfill report. A replayed batch writes the same version again, and readers drop the repeated rows.
 
-An evaluation reads the deliveries of its days only. Of two deliveries on different days one counts, so
-operations delivered so are listed, and all their deliveries are read.
+An evaluation reads the deliveries of its days only. Of several deliveries of an operation one counts, and they
+may lie on different days, so such operations are listed, and all their deliveries are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,33 +41,41 @@ class AlertInputs:
     @classmethod
     def of(cls, tables: fraud.ReportInputs) -> "AlertInputs":
         """From the warehouse tables as loaded; their ``fact`` is ignored."""
-        profiles, holders = fraud.numbered(fraud.with_due_day(tables.profiles()))
-        return cls(profiles, holders, fraud.written(tables.terminals))
+        with ThreadPoolExecutor(2) as pool:  # neither table fills a cluster
+            terminals = pool.submit(fraud.written, tables.terminals)
+            profiles, holders = fraud.numbered(fraud.with_due_day(tables.profiles()))
+            return cls(profiles, holders, terminals.result())
 
 
 def touched_days(spark: SparkSession, store: str, batch_id: int) -> list:
-    """Days whose alerts may change because of a logged batch; lists its operations that lay on other days before."""
+    """Days whose alerts may change because of a logged batch; lists its operations with more than one delivery."""
     log = _read(spark, f"{store}/transaction_deliveries")
     if log is None:
         return []
-    day = F.to_date("trans_date")
-    new = log.where(F.col("batch_id") == batch_id).select("trans_id", day.alias("day"))
-    before = log.where(F.col("batch_id") < batch_id).select("trans_id", day.alias("earlier_day"))
-    moved = before.join(new, "trans_id").where(F.col("earlier_day") != F.col("day")).select("trans_id", "earlier_day")
-    _append(moved, f"{store}/moved_operations", batch_id)
-    moved = spark.read.schema("trans_id string, earlier_day date, batch_id int").parquet(f"{store}/moved_operations")
-    days = new.select("day").union(moved.where(F.col("batch_id") == batch_id).select("earlier_day"))
+    deliveries = log.select("trans_id", F.to_date("trans_date").alias("day"), "batch_id")
+    new = deliveries.where(F.col("batch_id") == batch_id).drop("batch_id")
+    before = deliveries.where(F.col("batch_id") < batch_id).drop("batch_id")
+    twice = new.groupBy("trans_id").agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("day")).where("n > 1").drop("n")
+    _append(before.join(new, "trans_id", "left_semi").unionByName(twice), f"{store}/repeated_operations", batch_id)
+    days = new.select("day").union(_repeated(spark, store).where(F.col("batch_id") == batch_id).select("day"))
     # One value per calendar day: a bounded list.
     return [r["day"] for r in days.distinct().collect()]
 
 
+def _repeated(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema("trans_id string, day date, batch_id int").parquet(f"{store}/repeated_operations")
+
+
 def operations_of(spark: SparkSession, store: str, days: list) -> DataFrame:
-    """The ingested operations of some days, each as first delivered."""
+    """The ingested operations of some days, each as first delivered.
+
+    Only those with more than one delivery are grouped to find the first.
+    """
     log = _read(spark, f"{store}/transaction_deliveries")
-    moved = spark.read.schema("trans_id string, earlier_day date, batch_id int").parquet(f"{store}/moved_operations")
+    repeated = _repeated(spark, store).select("trans_id")
     on_days = F.to_date("trans_date").isin(days)
-    elsewhere = log.where(~on_days).join(moved.select("trans_id"), "trans_id", "left_semi")
-    return feeds.transactions_fact_from(log.where(on_days).unionByName(elsewhere)).where(on_days)
+    once = log.where(on_days).join(repeated, "trans_id", "left_anti").select(*feeds.FACT_COLUMNS)
+    return once.unionByName(feeds.transactions_fact_from(log.join(repeated, "trans_id", "left_semi")).where(on_days))
 
 
 def evaluate(reference: AlertInputs, operations: DataFrame, rules: Sequence[str] | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ Each stream reads a landing folder with the file source, which picks up every ne
 file landing again under the same name is not read twice) in modification-time order, and
 remembers what it has read in its checkpoint, so a restart resumes where it stopped.
 
-Every micro-batch appends to *delivery logs* instead of updating tables in place: the best
-candidate row per key within the batch, and the quarantined rows. The current table is then a
+Every micro-batch appends to *delivery logs* instead of updating tables in place: the rows that
+count, or the best candidate per passport within the batch, and the quarantined rows. The current table is then a
 map-side-combinable aggregate over its log (the first delivery of each operation, the first
 listing of each passport, the latest row of each terminal and snapshot date). Appending the same
 batch twice, as a replay after a failure does, changes none of these results, and files arriving
@@ -93,10 +93,8 @@ def ingest_transaction_batch(batch: DataFrame, batch_id: int, store: str) -> Dat
     """
     classified = parsing.classify_transaction_lines(number_lines(batch)).cache()
     _append(parsing.transaction_rejects(classified), f"{store}/transaction_rejects", batch_id)
-    valid = parsing.valid_transactions(classified)
-    best = first_per_key(valid, ["trans_id"], feeds.DELIVERY_ORDER,
-                         [c for c in feeds.FACT_COLUMNS if c != "trans_id"])
-    _append(best, f"{store}/transaction_deliveries", batch_id)
+    # Few operations are delivered twice, so logging every delivery takes less than a shuffle to drop some.
+    _append(parsing.valid_transactions(classified), f"{store}/transaction_deliveries", batch_id)
     return classified
 
 

@@ -45,4 +45,25 @@ def test_a_batch_works_out_only_its_operations_and_rules(spark, scratch, monkeyp
     # A later-dated one does not count, but its day is evaluated again.
     land(landing, "transactions_06012026.txt", ("b", "2026-01-03 10:10:00", "t2"))
     assert found() == [("b", dt.datetime(2026, 1, 2, 10, 2), CITY_CHANGE)]
+    # Only operations delivered again are grouped to find their first delivery, also where one batch has both.
+    day = alerts.operations_of(spark, store, [dt.date(2026, 1, 2), dt.date(2026, 1, 3)])
+    assert "Join LeftAnti" in day._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.trans_id for r in day.collect()) == ["a", "b", "c", "d"]
     assert written == [sorted(fraud.RULE_COLUMNS)] * 3  # the operations of each batch; card holders and terminals only once, before
+
+
+def test_an_operation_delivered_twice_in_one_batch_keeps_its_first_day(spark, scratch):
+    landing, store, checkpoint = (os.path.join(scratch, name) for name in ("landing", "store", "checkpoint"))
+    os.mkdir(landing)
+    reference = alerts.AlertInputs.of(tables(spark))
+
+    def found():
+        alerts.start_fraud_alerts(spark, landing, store, checkpoint, reference, rules=[CITY_CHANGE]).awaitTermination()
+        return sorted((r.trans_id, r.event_dt) for r in alerts.current_alerts(spark, store).collect())
+
+    land(landing, "transactions_04012026.txt", ("b", "2026-01-02 10:02:00", "t1"))
+    land(landing, "transactions_05012026.txt", ("b", "2026-01-03 10:10:00", "t2"), ("c", "2026-01-02 10:05:00", "t2"))
+    assert found() == [("b", dt.datetime(2026, 1, 2, 10, 2))]
+    # The next batch touches only the day on which b does not count.
+    land(landing, "transactions_06012026.txt", ("a", "2026-01-03 10:00:00", "t1"))
+    assert found() == [("b", dt.datetime(2026, 1, 2, 10, 2))]
